@@ -69,26 +69,26 @@ def _decoded_fields() -> str:
 _ALL_PRESENT = " AND ".join(f'"{n}" IS NOT NULL' for n in _WIRE_ORDER)
 
 
-def decoded_cte(source: str, text_expr: str, keep: str) -> str:
-    """CTEs ``_raw`` and ``decoded``: ``keep`` columns, ``txt``, the 12 fields, ``corrupt``, ``ok``."""
-    return f"""_raw AS (
+def decoded_cte(source: str, text_expr: str, keep: str, prefix: str = "") -> str:
+    """CTEs ``<prefix>decoded`` (``keep`` columns, ``txt``, ``j``, ``corrupt``, the 12 fields)
+    and ``<prefix>decoded_ok`` (adds ``ok``: the record passes the ingest rule)."""
+    return f"""{prefix}raw_text AS (
   SELECT {keep}, {text_expr} AS txt,
     CASE WHEN json_valid({text_expr}) AND json_type({text_expr}) = 'OBJECT'
          THEN CAST({text_expr} AS JSON) END AS j
   FROM {source}
-), decoded AS (
-  SELECT {keep}, txt, j IS NULL AS corrupt,
+), {prefix}decoded AS (
+  SELECT {keep}, txt, j, j IS NULL AS corrupt,
     {_decoded_fields()}
-  FROM _raw
-), decoded_ok AS (
-  SELECT *, (NOT corrupt AND {_ALL_PRESENT}) AS ok FROM decoded
+  FROM {prefix}raw_text
+), {prefix}decoded_ok AS (
+  SELECT *, (NOT corrupt AND {_ALL_PRESENT}) AS ok FROM {prefix}decoded
 )"""
 
 
 # Messages decoded under the ingest rule; ``valid`` keeps those that pass it.
-VALID_MESSAGES_CTE = (
-    "WITH "
-    + decoded_cte(
+VALID_MESSAGES_BODY = (
+    decoded_cte(
         "pin_messages",
         "try(decode(value))",
         '"partition", "offset", "timestamp", "timestampType", "topic", "key", value',
@@ -103,9 +103,11 @@ FOLLOWERS_EXACT_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{1,12}}([.][0-9
   THEN CAST(floor(CAST(regexp_extract({c}, '^([0-9]{{1,12}}([.][0-9]{{1,6}})?)', 1) AS DECIMAL(18,6))
        * CASE right({c}, 1) WHEN 'k' THEN 1000 WHEN 'M' THEN 1000000 ELSE 1 END) AS BIGINT) END"""
 
+VALID_MESSAGES_CTE = "WITH " + VALID_MESSAGES_BODY
+
 # Base pins: per unique_id the valid message with greatest (timestamp, partition, offset).
-BASE_PINS_CTE = (
-    VALID_MESSAGES_CTE
+BASE_PINS_BODY = (
+    VALID_MESSAGES_BODY
     + """, base AS (
   SELECT * EXCLUDE (rn), "timestamp" AS event_time,
     (("timestamp" AT TIME ZONE 'UTC')) AS utc_time,
@@ -119,3 +121,10 @@ BASE_PINS_CTE = (
   ) WHERE rn = 1
 )"""
 )
+
+BASE_PINS_CTE = "WITH " + BASE_PINS_BODY
+
+# Archive objects decoded under the ingest rule, as ``archive_decoded`` and ``archive_decoded_ok``.
+ARCHIVE_DECODED_BODY = decoded_cte(
+    "archive_objects", "body", "object_key, body, last_modified, size_bytes", prefix="archive_"
+)
