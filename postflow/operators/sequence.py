@@ -72,15 +72,17 @@ def running_max_before(
     """Add ``alias``: the largest ``value`` over rows of the same key strictly earlier in
     ``order`` (NULL for the first).
 
-    Rows tied on ``order`` do not see each other. Within a segment a range window gives the
-    maximum so far; the maximum over earlier segments comes from a prefix maximum over the
-    per-segment maxima.
+    With one numeric order column, rows tied on it do not see each other (a range frame); with
+    several order columns the order must be total and earlier rows are counted (a row frame).
+    Within a segment a window gives the maximum so far; the maximum over earlier segments comes
+    from a prefix maximum over the per-segment maxima.
     """
     seg = df.withColumn(_SEGMENT, segment)
-    order_col = order[0]
-    in_segment = Window.partitionBy(*keys, _SEGMENT).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    if len(order) != 1:
-        raise ValueError("running_max_before orders by one numeric column")
+    by_segment = Window.partitionBy(*keys, _SEGMENT)
+    if len(order) == 1:
+        in_segment = by_segment.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        in_segment = by_segment.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = seg.withColumn("_so_far", F.max(value).over(in_segment))
     seg_max = seg.groupBy(*keys, _SEGMENT).agg(F.max(value).alias("_seg_max"))
     earlier = Window.partitionBy(*keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)

@@ -433,7 +433,7 @@ SELECT """
 PREVIEW_PINS_SQL = (
     "SELECT * FROM ("
     + REBUILD_BATCH_SNAPSHOT_SQL
-    + ") ORDER BY CAST(unique_id AS BLOB) LIMIT 500"
+    + ") ORDER BY encode(unique_id) LIMIT 500"
 )
 
 ARCHIVE_INTEGRITY_CHECK_SQL = (

@@ -100,7 +100,7 @@ TOP_TAGS_BY_CATEGORY_SQL = (
     + _TAGS_OF_BASE
     + """
 SELECT category, tag_rank, tag, pins, mentions FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY pins DESC, mentions DESC, CAST(tag AS BLOB)) AS INTEGER) AS tag_rank
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY pins DESC, mentions DESC, encode(tag)) AS INTEGER) AS tag_rank
   FROM freq
 ) WHERE tag_rank <= 10"""
 )
@@ -110,7 +110,7 @@ TAG_COOCCURRENCE_SQL = (
     + _TAGS_OF_BASE
     + """, distinct_tags AS (SELECT DISTINCT unique_id, tag FROM pin_tags)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS pins
-FROM distinct_tags a JOIN distinct_tags b ON a.unique_id = b.unique_id AND CAST(a.tag AS BLOB) < CAST(b.tag AS BLOB)
+FROM distinct_tags a JOIN distinct_tags b ON a.unique_id = b.unique_id AND encode(a.tag) < encode(b.tag)
 GROUP BY 1, 2"""
 )
 
