@@ -26,7 +26,8 @@ def tag_counts(tags: Column) -> Column:
 
 def tag_frequency_table(base: DataFrame) -> DataFrame:
     """Per category and tag: base pins carrying the tag and its total occurrences."""
-    per_pin = base.select("category", F.explode(tag_counts(tag_array(F.col("tag_list")))).alias("t"))
+    tagged = base.select("category", tag_array(F.col("tag_list")).alias("_tags"))
+    per_pin = tagged.select("category", F.explode(tag_counts(F.col("_tags"))).alias("t"))
     return per_pin.groupBy("category", F.col("t.tag").alias("tag")).agg(
         F.count(F.lit(1)).alias("pins"), F.sum("t.occurrences").cast("bigint").alias("mentions")
     )
@@ -49,9 +50,8 @@ def top_tags_by_category(spark: SparkSession, tables: str, top: int = 10) -> Dat
     return ranked.where(F.col("tag_rank") <= top).select("category", "tag_rank", "tag", "pins", "mentions")
 
 
-def tag_pairs(tags: Column) -> Column:
-    """All unordered pairs of distinct tags of one list, as (tag_a, tag_b) with tag_a < tag_b."""
-    ordered = F.array_sort(F.array_distinct(tags))
+def tag_pairs(ordered: Column) -> Column:
+    """All pairs (tag_a, tag_b), tag_a before tag_b, of a sorted array of distinct tags."""
     return F.flatten(
         F.transform(
             ordered,
@@ -66,7 +66,8 @@ def tag_pairs(tags: Column) -> Column:
 def tag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     """For every pair of distinct tags found together, the number of base pins carrying both."""
     base = base_pins(spark, tables, ["tag_list"])
-    pairs = base.select(F.explode(tag_pairs(tag_array(F.col("tag_list")))).alias("p"))
+    tagged = base.select(F.array_sort(F.array_distinct(tag_array(F.col("tag_list")))).alias("_tags"))
+    pairs = tagged.select(F.explode(tag_pairs(F.col("_tags"))).alias("p"))
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("pins")
     )

@@ -17,6 +17,17 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 FORMAT = "postflow_objects"
 
 
+def local_path(uri: str) -> str:
+    """The file-system path of a ``file:`` URI or plain path; other schemes are refused."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    if "://" in uri:
+        raise ValueError(f"object root must be a mounted path, not {uri}")
+    return uri
+
+
 class _Written(WriterCommitMessage):
     def __init__(self, count: int):
         self.count = count
@@ -24,7 +35,7 @@ class _Written(WriterCommitMessage):
 
 class _ObjectWriter(DataSourceWriter):
     def __init__(self, options):
-        self.root = options["path"]
+        self.root = local_path(options["path"])
         self.key = options.get("key", "object_key")
         self.body = options.get("body", "body")
 

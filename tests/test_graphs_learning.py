@@ -81,8 +81,8 @@ def test_identical_texts_share_a_band(spark):
          ("c", "Quick vegan pasta dinner with lemon")],
         "unique_id string, text string",
     )
-    bands = df.select("unique_id", graphs.minhash_bands(graphs.text_shingles(F.col("text"))).alias("b")).collect()
-    by = {r["unique_id"]: set(r["b"]) for r in bands}
+    bands = graphs.with_bands(df, F.col("text")).collect()
+    by = {r["unique_id"]: set(r["bands"]) for r in bands}
     assert by["a"] == by["b"]
     assert not (by["a"] & by["c"])
 
