@@ -17,3 +17,15 @@ def table_path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read table ``name`` from the tables directory ``tables``."""
     return spark.read.parquet(table_path(tables, name))
+
+
+def read_json_objects(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a folder of JSON object files, one (possibly indented) record per file.
+
+    With ``schema`` (a StructType or DDL string) no inference pass is made; records that cannot
+    be parsed keep their text in ``_corrupt_record``.
+    """
+    reader = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema).option("mode", "PERMISSIVE")
+    return reader.json(path)
