@@ -6,15 +6,19 @@ per item instead of a quadratic number of pairs.
 
 Labels propagate by minimum: every key takes the smallest label among its items, every item the
 smallest label among its keys, until no label changes. Both steps are grouped minimums, combined
-before their shuffles, so a hot key is reduced on the map side. Each round's labels are
-checkpointed to cut the lineage, which also lets a lost executor recompute only one round.
+before their shuffles, so a hot key is reduced on the map side. Each round's labels are persisted,
+and every few rounds they are checkpointed to the shared checkpoint folder, which cuts the lineage:
+a lost executor recomputes at most the rounds since the last checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CHECKPOINT_EVERY = 4
+
 
 def connected_components(edges: DataFrame, item: str = "item", key: str = "key", items: DataFrame | None = None) -> DataFrame:
     """Label every item with the smallest item id of its component.
@@ -29,20 +33,30 @@ def connected_components(edges: DataFrame, item: str = "item", key: str = "key",
     if items is not None:
         nodes = nodes.unionByName(items.select(F.col(item).alias("item")))
     labels = nodes.distinct().select("item", F.col("item").alias("label")).checkpoint()
+    held: list[DataFrame] = []
+    rounds = 0
     while True:
+        rounds += 1
         key_labels = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = links.join(key_labels, "key").groupBy("item").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "item", "left")
-            .select(
-                "item",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
+        updated = labels.join(offered, "item", "left").select(
+            "item",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            (F.coalesce("offer", "label") < F.col("label")).alias("_changed"),
         )
+        if rounds % CHECKPOINT_EVERY == 0:
+            updated = updated.checkpoint()
+            for old in held:
+                old.unpersist()
+            held = []
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+    result = labels.select(F.col("item").alias(item), F.col("label").alias("component")).checkpoint()
+    for old in held:
+        old.unpersist()
+    return result

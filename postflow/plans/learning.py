@@ -31,7 +31,7 @@ def pin_text(title: str = "title", description: str = "description", tags: str =
 def category_pipeline(smoothing: float = 0.1) -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
             IDF(inputCol="tf", outputCol="features"),

@@ -28,9 +28,17 @@ def _file_options(source: Mapping) -> dict:
 
 
 def read_topic(spark: SparkSession, source: Mapping) -> DataFrame:
-    """Bounded read of the whole topic, from the earliest to the latest offset."""
+    """Bounded read of the whole topic, from the earliest to the latest offset.
+
+    Kafka offset ranges are split into at least as many tasks as the cluster has slots
+    (``minPartitions``), so decoding is not limited to one task per topic partition.
+    """
     if source.get("format", "kafka") == "kafka":
-        options = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        options = {
+            "startingOffsets": "earliest",
+            "endingOffsets": "latest",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
         options.update(source.get("options", {}))
         return spark.read.format("kafka").options(**options).load()
     return (
@@ -39,14 +47,21 @@ def read_topic(spark: SparkSession, source: Mapping) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, source: Mapping) -> DataFrame:
-    """Unbounded read of the topic from the earliest offset not yet recorded in the checkpoint."""
+    """Unbounded read of the topic from the earliest offset not yet recorded in the checkpoint.
+
+    Each micro-batch is spread over all task slots before decoding: Kafka splits offset ranges
+    (``minPartitions``); a file-backed topic, whose files may each be a single split, is
+    redistributed round-robin.
+    """
+    slots = spark.sparkContext.defaultParallelism
     if source.get("format", "kafka") == "kafka":
-        options = {"startingOffsets": "earliest", "failOnDataLoss": "true"}
+        options = {"startingOffsets": "earliest", "failOnDataLoss": "true", "minPartitions": str(slots)}
         options.update(source.get("options", {}))
         return spark.readStream.format("kafka").options(**options).load()
-    return (
+    files = (
         spark.readStream.format(source["format"])
         .schema(TOPIC_SCHEMA)
         .options(**_file_options(source))
         .load(source["path"])
     )
+    return files.repartition(slots)

@@ -63,6 +63,20 @@ def test_components_of_a_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x", "z": "z"}
 
 
+def test_band_collision_rate_follows_similarity():
+    from postflow.functions.minhash import band_keys
+
+    # Made-up texts: 40 words, then copies with a growing number of words replaced.
+    words = [f"w{i}" for i in range(40)]
+    base = band_keys(" ".join(words))
+    near = band_keys(" ".join(words[:38] + ["x1", "x2"]))
+    far = band_keys(" ".join(words[:5] + [f"y{i}" for i in range(35)]))
+    assert len(base) == 8
+    assert set(base) & set(near)
+    assert not (set(base) & set(far))
+    assert band_keys("") is None and band_keys("  ...  ") is None
+
+
 def test_near_duplicates_group_copies(spark, small_tables):
     result = graphs.near_duplicate_pins(spark, small_tables)
     rows = result.collect()
@@ -81,7 +95,9 @@ def test_identical_texts_share_a_band(spark):
          ("c", "Quick vegan pasta dinner with lemon")],
         "unique_id string, text string",
     )
-    bands = graphs.with_bands(df, F.col("text")).collect()
+    from postflow.functions.minhash import minhash_bands
+
+    bands = df.select("unique_id", minhash_bands(F.col("text")).alias("bands")).collect()
     by = {r["unique_id"]: set(r["bands"]) for r in bands}
     assert by["a"] == by["b"]
     assert not (by["a"] & by["c"])
