@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from postflow.plans import approx, history, posters, tags
 from postflow.plans.common_sql import BASE_PINS_CTE, VALID_MESSAGES_CTE
