@@ -30,10 +30,15 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception as no_rdd_access:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        if "rdd" not in str(no_rdd_access).lower() and "sparkcontext" not in str(no_rdd_access).lower():
+            raise
         return df
-    return df.repartition(slots)
+    return df if splits >= slots else df.repartition(slots)
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:

@@ -243,7 +243,9 @@ def run_append_archive(spark: SparkSession, source: dict, table_path: str, check
     written to ``rejects_path`` by a second query on the same source.
     """
     rows = archivable_rows(read_topic_stream(spark, source))
-    archive = rows.where(F.col("unique_id").isNotNull())
+    # One writer per arrival date and micro-batch instead of one per date and task: far fewer
+    # files. As a rebalance, batch runs with adaptive execution also split a very large date.
+    archive = rows.where(F.col("unique_id").isNotNull()).hint("rebalance", "arrival_date")
     run_available(
         archive.writeStream.format("parquet").partitionBy("arrival_date").option("path", table_path),
         f"{checkpoint}/archive",
