@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.tags import tag_array
+from postflow.operators.heavy_hitters import heavy_hitters
 from postflow.plans.common import base_pins, valid
 from postflow.plans.common_sql import BASE_PINS_CTE, VALID_MESSAGES_CTE
 
@@ -73,18 +74,16 @@ def tag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def approx_top_tags(spark: SparkSession, tables: str, support: float = 0.0075) -> DataFrame:
+def approx_top_tags(spark: SparkSession, tables: str, support: float = 0.0075, counters: int = 1000) -> DataFrame:
     """Heavy-hitter tags over every valid message (resends included).
 
     Reports each tag whose mentions reach ``support`` of all mentions (between the 0.5% floor and
-    the 1% guarantee). Counting is an ordinary distributed aggregation: each task holds only its
-    share of distinct tags and spills when needed, and counts are combined before the shuffle, so
-    memory per task stays bounded; the reported counts are exact.
+    the 1% guarantee). Candidates come from per-task Misra-Gries summaries of ``counters``
+    entries, so memory stays bounded; the reported counts are the candidates' exact counts.
     """
     tags = valid(spark, tables).select(F.explode(tag_array(F.col("tag_list"))).alias("tag"))
-    counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("mentions_estimate"))
-    total = counts.agg(F.sum("mentions_estimate")).scalar()
-    return counts.where(F.col("mentions_estimate") >= total * F.lit(support))
+    hitters = heavy_hitters(tags, "tag", support, counters)
+    return hitters.select("tag", F.col("count").alias("mentions_estimate"))
 
 
 _TAGS_OF_BASE = """, pin_tags AS (

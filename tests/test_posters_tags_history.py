@@ -81,3 +81,13 @@ def test_follower_quantiles_within_rank_error(spark, tables):
             ranks = [i + 1 for i, v in enumerate(vals) if v == row[name]]
             assert ranks, f"{name} is not one of the values"
             assert any(abs(r - target) <= slack for r in ranks)
+
+
+def test_misra_gries_with_few_counters(spark):
+    from postflow.operators.heavy_hitters import heavy_hitters
+
+    # Made-up stream: 'a' is 30%, 'b' 10%, then 600 values seen 1 time each, over 8 partitions.
+    values = ["a"] * 300 + ["b"] * 100 + [f"v{i}" for i in range(600)]
+    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(8)
+    got = {r["x"]: r["count"] for r in heavy_hitters(df, "x", support=0.05, counters=40).collect()}
+    assert got == {"a": 300, "b": 100}
