@@ -33,3 +33,34 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 
     text = plan_text(top_categories_by_year(spark, small_tables))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint,timestamp:timestamp>" in text
+
+
+def test_hot_key_results_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from postflow.operators.sequence import time_bucket, with_previous
+
+    # Made-up rows: key "hot" holds a third of them, spread over many hours.
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 == 0 else f"k{i % 97}"
+        rows.append((key, i * 997 % 5000, i))
+    df = spark.createDataFrame(rows, "key string, t long, id long").withColumn(
+        "ts", F.timestamp_micros(F.col("t") * F.lit(600_000_000))
+    )
+    latest = {r["key"]: r["id"] for r in latest_by_key(df, "key", ["ts", "id"], ["id"]).collect()}
+    want = {}
+    for key, t, i in rows:
+        if key not in want or (t, i) > want[key]:
+            want[key] = (t, i)
+    assert latest == {k: v[1] for k, v in want.items()}
+
+    prev = {r["id"]: r["prev_id"] for r in with_previous(df, ["key"], ["ts", "id"], ["id"], time_bucket("ts")).collect()}
+    ordered = {}
+    for key, t, i in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        ordered.setdefault(key, []).append(i)
+    expected = {}
+    for ids in ordered.values():
+        for a, b in zip([None, *ids], ids):
+            expected[b] = a
+    assert prev == expected
