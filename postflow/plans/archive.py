@@ -292,9 +292,13 @@ def export_archive_json(spark: SparkSession, tables: str) -> DataFrame:
 BATCH_ORDER = ("from_topic", "event_ts", "partition", "offset", "object_key")
 
 
-def valid_topic_rows(batch: DataFrame) -> DataFrame:
-    """Batch-table candidates from messages: per unique_id the latest valid one, cleaned."""
-    latest = latest_by_key(valid_messages(batch), "unique_id", MESSAGE_ORDER)
+def valid_topic_rows(batch: DataFrame, decoded_already: bool = False) -> DataFrame:
+    """Batch-table candidates from messages: per unique_id the latest valid one, cleaned.
+
+    ``batch`` holds raw messages, or (``decoded_already``) valid decoded rows.
+    """
+    valid = batch if decoded_already else valid_messages(batch)
+    latest = latest_by_key(valid, "unique_id", MESSAGE_ORDER)
     cleaned = clean_pins(latest, keep=["timestamp", "partition", "offset"])
     return cleaned.select(
         *CLEAN_COLUMNS,
@@ -336,13 +340,26 @@ def run_daily_refresh(spark: SparkSession, source: dict, folder: str) -> None:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"{batch_id:012d}"
-        write_version(topic_archive_rows(batch), f"{folder}/archive", tag)
-        write_version(valid_topic_rows(batch), f"{folder}/batch_table", tag)
-        rejected = batch.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("raw"))
-        decoded = decode_wire(rejected, "raw", ["partition", "offset", "timestamp", "raw"])
-        route_rows(decoded, F.col("problem").isNotNull(), ["partition", "offset", "timestamp", "raw", "problem"]).write.mode(
-            "overwrite"
-        ).parquet(f"{folder}/rejects/batch={tag}")
+        # Decode the micro-batch once; the archive, batch-table and reject writes all read it.
+        text = batch.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("raw"))
+        decoded = decode_wire(text, "raw", ["partition", "offset", "timestamp", "raw"]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            archivable = decoded.select(
+                "partition",
+                "offset",
+                "timestamp",
+                F.col("raw").cast("binary").alias("value"),
+            )
+            write_version(topic_archive_rows(archivable), f"{folder}/archive", tag)
+            ok = route_rows(decoded, F.col("problem").isNull(), ["partition", "offset", "timestamp", *WIRE_NAMES])
+            write_version(valid_topic_rows(ok, decoded_already=True), f"{folder}/batch_table", tag)
+            route_rows(
+                decoded, F.col("problem").isNotNull(), ["partition", "offset", "timestamp", "raw", "problem"]
+            ).write.mode("overwrite").parquet(f"{folder}/rejects/batch={tag}")
+        finally:
+            decoded.unpersist()
 
     run_batches(read_topic_stream(spark, source), f"{folder}/checkpoint", handle)
 
