@@ -98,6 +98,6 @@ def assert_same_rows(df, sql: str, tables: str) -> None:
     """The Spark result and the DuckDB reference give the same multiset of rows."""
     got = normalise(df.collect())
     want = normalise(duck(sql, tables))
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"

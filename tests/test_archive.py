@@ -29,7 +29,7 @@ SAFE = re.compile(r"^[A-Za-z0-9-]+$")
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, tables, query, sql):
+def test_matches_reference_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), sql, tables)
 
 
