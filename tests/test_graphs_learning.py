@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from pyspark.sql import functions as F
 
-from postflow.operators.components import connected_components
+from postflow.operators.components import connected_components, link_components
 from postflow.plans import adhoc, graphs, learning
+from postflow.plans.common import base_pins
+from postflow.schema import PLACEHOLDERS
 from tests.conftest import duck
 
+ALL_PLACEHOLDERS = {p for own in PLACEHOLDERS.values() for p in own}
+
 
 def _union_find(pairs):
     parent = {}
@@ -76,14 +83,40 @@ def test_band_collision_rate_follows_similarity():
     assert band_keys("") is None and band_keys("  ...  ") is None
 
 
-def test_near_duplicates_group_copies(spark, small_tables):
-    result = graphs.near_duplicate_pins(spark, small_tables)
-    rows = result.collect()
-    assert all(r["cluster_size"] >= 2 for r in rows)
-    sizes = {}
-    for r in rows:
-        sizes.setdefault(r["cluster_id"], set()).add(r["unique_id"])
-    assert all(len(v) == next(r["cluster_size"] for r in rows if r["cluster_id"] == k) for k, v in sizes.items())
+def test_near_duplicates_are_verified_copies(spark):
+    # Made-up texts: two near copies, one exact copy, and one that shares only half its words.
+    words = [f"w{i}" for i in range(60)]
+    texts = {
+        "a": " ".join(words),
+        "b": " ".join([*words[:59], "other"]),
+        "c": " ".join(words),
+        "d": " ".join(words[:30] + [f"x{i}" for i in range(30)]),
+        "e": "",
+        "f": None,
+    }
+    pins = spark.createDataFrame(list(texts.items()), "unique_id string, text string")
+    links = {(r.a, r.b) for r in graphs.near_copy_links(pins).collect()}
+    assert {i for link in links for i in link} == {"a", "b", "c"}
+
+
+def test_reported_near_duplicates_are_alike(spark, small_tables):
+    grams = lambda t: {tuple(w[i : i + 3]) for w in [re.findall(r"[^\W_]+", t.lower())] for i in range(max(1, len(w) - 2))}
+    base = base_pins(spark, small_tables, ["title", "description", "tag_list"]).collect()
+    text = {
+        r.unique_id: " ".join(v for v in (r.title, r.description, r.tag_list) if v and v not in ALL_PLACEHOLDERS) for r in base
+    }
+    groups = {}
+    for r in graphs.near_duplicate_pins(spark, small_tables).collect():
+        groups.setdefault(r.cluster_id, []).append(grams(text[r.unique_id]))
+    for members in groups.values():
+        for m in members:
+            assert max(len(m & o) / len(m | o) for o in members if o is not m) > 0.7
+
+
+def test_long_chain_is_one_component(spark):
+    order = random.Random(5).sample(range(1000), 1000)
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(r.node, r.component) for r in link_components(links).collect()} == {(i, 0) for i in range(1000)}
 
 
 def test_identical_texts_share_a_band(spark):
