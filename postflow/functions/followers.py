@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_PATTERN = r"^([0-9]{1,12}(\.[0-9]{1,6})?)([kM]?)$"
+EXACT_PATTERN = r"^([0-9]{1,12}(\.[0-9]{1,6})?)([kM]?)\z"
 _LENIENT_NUMBER = r"^\s*([+-]?)([0-9]*)(\.[0-9]*)?\s*$"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SAFE_ID = r"^[A-Za-z0-9-]+$"
+SAFE_ID = r"^[A-Za-z0-9-]+\z"
 
 
 def object_key(unique_id: Column) -> Column:
@@ -24,5 +24,5 @@ def object_key(unique_id: Column) -> Column:
 
 def key_unique_id(key: Column) -> Column:
     """The unique_id named by a key ``events/event-<id>.json``, read as written; else NULL."""
-    pattern = r"^events/event-(.+)\.json$"
+    pattern = r"^events/event-((?s:.+))\.json\z"
     return F.when(key.rlike(pattern), F.regexp_extract(key, pattern, 1))

@@ -9,8 +9,8 @@ validity rule (the ingest rule) is:
 * ``index`` and ``downloaded`` hold a JSON integer, or a string of an optional sign and digits,
   within BIGINT (``index``) or INT (``downloaded``).
 
-Parsing uses Spark's VARIANT type: the text is parsed once per row with ``try_parse_json`` and each
-field is read from the variant with ``try_variant_get``; ``schema_of_variant`` gives the JSON type
+Parsing uses Spark's VARIANT type: ``json_object`` makes sure that the text is one object and nothing
+else, and each field is read from the variant with ``try_variant_get``; ``schema_of_variant`` gives the JSON type
 that decides whether a field is acceptable. Everything stays inside the JVM.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from postflow.schema import WIRE_FIELDS, WIRE_NAMES
 
 _NUMBER_KINDS = ("BIGINT", "DOUBLE")
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
@@ -32,11 +32,26 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
-def field_value(node: Column, kind: Column, spark_type: str) -> Column:
-    """Coerce one variant field to its wire type; NULL when the JSON type is not acceptable."""
+def json_object(text: Column) -> Column:
+    """The object that ``text`` holds as a VARIANT; NULL unless it is exactly one JSON object.
+
+    The parser ignores what follows a complete value. As the only element of an array and as the
+    only field of an object, a text parses both times only if nothing follows it.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(text.rlike(_OBJECT_START) & alone, F.try_variant_get(inside, "$.v", "variant"))
+
+
+def field_value(text: Column, name: str, node: Column, kind: Column, spark_type: str) -> Column:
+    """Coerce one variant field to its wire type; NULL when the JSON type is not acceptable.
+
+    A fraction in a string field is taken from ``text`` as it was written; integers need no such care.
+    """
     as_text = F.try_variant_get(node, "$", "string")
     if spark_type == "string":
-        return F.when((kind == "STRING") | _is_number(kind), as_text)
+        written = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
+        return F.when((kind == "STRING") | (kind == "BIGINT"), as_text).when(_is_number(kind), F.coalesce(F.nullif(written, F.lit("")), as_text))
     return F.when(kind == "BIGINT", F.try_variant_get(node, "$", spark_type)).when(
         (kind == "STRING") & as_text.rlike(_DIGITS), as_text.try_cast(spark_type)
     )
@@ -63,8 +78,8 @@ def decode_wire(df: DataFrame, text: str, keep: tuple[str, ...] | list[str] = ()
     parsed = df.select(
         *keep,
         F.col(text).alias("_text"),
-        F.try_parse_json(F.col(text)).alias("_rec"),
-    ).withColumn("_object", F.col("_rec").isNotNull() & F.col("_text").rlike(_OBJECT_START))
+        json_object(F.col(text)).alias("_rec"),
+    ).withColumn("_object", F.col("_rec").isNotNull())
     nodes = parsed.select(
         *keep,
         "_text",
@@ -87,7 +102,7 @@ def decode_wire(df: DataFrame, text: str, keep: tuple[str, ...] | list[str] = ()
         "_object",
         *[F.col(f"_n_{n}") for n in WIRE_NAMES],
         *[F.col(f"_k_{n}") for n in WIRE_NAMES],
-        *[field_value(F.col(f"_n_{n}"), F.col(f"_k_{n}"), t).alias(n) for n, t in WIRE_FIELDS],
+        *[field_value(F.col("_text"), n, F.col(f"_n_{n}"), F.col(f"_k_{n}"), t).alias(n) for n, t in WIRE_FIELDS],
     )
     problem = F.coalesce(
         F.when(F.col("_text").isNull(), F.lit("null value")),
@@ -118,12 +133,8 @@ def json_string_field(text: Column, name: str) -> Column:
 
     Other fields are not checked; a non-string value gives NULL.
     """
-    rec = F.try_parse_json(text)
-    node = F.try_variant_get(rec, f"$.{name}", "variant")
-    return F.when(
-        text.rlike(_OBJECT_START) & (F.schema_of_variant(node) == "STRING"),
-        F.try_variant_get(node, "$", "string"),
-    )
+    node = F.try_variant_get(json_object(text), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
 
 
 def encode_wire(*fields: str) -> Column:

@@ -20,34 +20,13 @@ from postflow.schema import MESSAGE_ORDER, WIRE_NAMES
 POSITION = ("partition", "offset", "timestamp")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy decoding.
-
-    JSON decoding costs far more than reading, so an input that arrives in fewer splits than the
-    cluster has task slots (one large row group, a handful of topic partitions) is redistributed
-    round-robin first. Inputs that already have enough splits -- any large table -- are left alone,
-    so no shuffle is added at scale. Streaming inputs are never touched.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception as no_rdd_access:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        if "rdd" not in str(no_rdd_access).lower() and "sparkcontext" not in str(no_rdd_access).lower():
-            raise
-        return df
-    return df if splits >= slots else df.repartition(slots)
-
-
 def decode_messages(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """Decode every message: ``keep`` columns, the 12 typed wire fields, ``corrupt``, ``problem``.
 
     ``value`` is read as UTF-8 text. ``problem`` is NULL exactly for records that pass the ingest
     rule; ``corrupt`` marks a NULL value or text that is not one JSON object.
     """
-    text = spread(messages).select(*keep, F.col("value").cast("string").alias("_value_text"))
+    text = messages.select(*keep, F.col("value").cast("string").alias("_value_text"))
     return decode_wire(text, "_value_text", keep)
 
 
@@ -59,7 +38,7 @@ def valid_messages(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataF
 
 def rejected_messages(messages: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """Messages that fail the ingest rule: ``keep`` columns, ``raw`` text and ``reason``."""
-    text = spread(messages).select(*keep, F.col("value").cast("string").alias("raw"))
+    text = messages.select(*keep, F.col("value").cast("string").alias("raw"))
     decoded = decode_wire(text, "raw", [*keep, "raw"]).withColumnRenamed("problem", "reason")
     return route_rows(decoded, F.col("reason").isNotNull(), [*keep, "raw", "reason"])
 

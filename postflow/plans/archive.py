@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.keys import key_unique_id, object_key
 from postflow.functions.timeparts import utc_date
-from postflow.functions.wire import decode_wire, encode_wire_pretty, json_string_field, route_rows
+from postflow.functions.wire import decode_wire, encode_wire_pretty, json_object, json_string_field, route_rows
 from postflow.operators.cleaning import clean_pins
 from postflow.operators.latest import latest_by_key
-from postflow.operators.messages import latest_valid_pins, spread, valid_messages
+from postflow.operators.messages import latest_valid_pins, valid_messages
 from postflow.plans.common import messages
 from postflow.plans.common_sql import ARCHIVE_DECODED_BODY, BASE_PINS_BODY, BASE_PINS_CTE
 from postflow.plans.topic import keyed_messages
@@ -48,7 +48,7 @@ def archive_listing(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_archive(listing: DataFrame) -> DataFrame:
     """Decode object bodies: object_key, last_modified, the 12 fields, corrupt and problem."""
-    return decode_wire(spread(listing), "body", ["object_key", "last_modified"])
+    return decode_wire(listing, "body", ["object_key", "last_modified"])
 
 
 def read_archive_objects(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,13 +58,13 @@ def read_archive_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
     """Objects that are unreadable, keyed under another id, of wrong size, or incomplete."""
-    listing = spread(archive_listing(spark, tables))
+    listing = archive_listing(spark, tables)
     parsed = listing.select(
         "object_key",
         "body",
         "size_bytes",
-        F.try_parse_json("body").alias("_rec"),
-    ).withColumn("_object", F.col("_rec").isNotNull() & F.col("body").rlike(r"^[ \t\r\n]*\{"))
+        json_object(F.col("body")).alias("_rec"),
+    ).withColumn("_object", F.col("_rec").isNotNull())
     uid_node = F.try_variant_get("_rec", "$.unique_id", "variant")
     body_uid = F.when(F.schema_of_variant(uid_node) == "STRING", F.try_variant_get(uid_node, "$", "string"))
     absent = [
@@ -159,7 +159,7 @@ def topic_archive_rows(batch: DataFrame) -> DataFrame:
 def listing_archive_rows(listing: DataFrame) -> DataFrame:
     """Archive rows for existing objects: the id from the body, else from the key."""
     uid = F.coalesce(json_string_field(F.col("body"), "unique_id"), key_unique_id(F.col("object_key")))
-    rows = spread(listing).select(
+    rows = listing.select(
         uid.alias("unique_id"),
         "body",
         F.lit(False).alias("from_topic"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from postflow.functions.timeparts import utc_date
 from postflow.functions.wire import decode_wire, route_rows
-from postflow.operators.messages import spread
 from postflow.plans.common_sql import decoded_cte
 from postflow.schema import WIRE_NAMES
 from postflow.sinks.files import run_folder
@@ -24,7 +23,7 @@ from postflow.sources.tables import read_table
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Decode request bodies: request_id, received_at, body, the 12 fields, corrupt, problem."""
-    return decode_wire(spread(requests), "body", ["request_id", "received_at", "body"])
+    return decode_wire(requests, "body", ["request_id", "received_at", "body"])
 
 
 def accepted_requests(decoded: DataFrame) -> DataFrame:

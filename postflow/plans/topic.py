@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postflow.functions.timeparts import utc_hour_start
 from postflow.functions.wire import json_string_field
 from postflow.operators.latest import latest_by_key
-from postflow.operators.messages import decode_messages, rejected_messages, spread
+from postflow.operators.messages import decode_messages, rejected_messages
 from postflow.operators.sequence import offset_block, running_max_before
 from postflow.plans.common import messages
 from postflow.plans.common_sql import VALID_MESSAGES_CTE, decoded_cte
@@ -42,7 +42,7 @@ def keyed_messages(msgs: DataFrame) -> DataFrame:
 
     Other fields are not checked. Adds ``unique_id`` and ``value_text``.
     """
-    text = spread(msgs).withColumn("value_text", F.col("value").cast("string"))
+    text = msgs.withColumn("value_text", F.col("value").cast("string"))
     return text.withColumn("unique_id", json_string_field(F.col("value_text"), "unique_id")).where(
         F.col("unique_id").isNotNull()
     )
@@ -64,7 +64,7 @@ def latest_pin_versions(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_key_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     """Keyed messages whose key text differs from the unique_id inside their value."""
-    msgs = spread(messages(spark, tables).where(F.col("key").isNotNull()))
+    msgs = messages(spark, tables).where(F.col("key").isNotNull())
     checked = msgs.select(
         "partition",
         "offset",

@@ -49,19 +49,17 @@ def read_topic(spark: SparkSession, source: Mapping) -> DataFrame:
 def read_topic_stream(spark: SparkSession, source: Mapping) -> DataFrame:
     """Unbounded read of the topic from the earliest offset not yet recorded in the checkpoint.
 
-    Each micro-batch is spread over all task slots before decoding: Kafka splits offset ranges
-    (``minPartitions``); a file-backed topic, whose files may each be a single split, is
-    redistributed round-robin.
+    Kafka splits offset ranges into at least as many tasks as the cluster has slots
+    (``minPartitions``).
     """
     slots = spark.sparkContext.defaultParallelism
     if source.get("format", "kafka") == "kafka":
         options = {"startingOffsets": "earliest", "failOnDataLoss": "true", "minPartitions": str(slots)}
         options.update(source.get("options", {}))
         return spark.readStream.format("kafka").options(**options).load()
-    files = (
+    return (
         spark.readStream.format(source["format"])
         .schema(TOPIC_SCHEMA)
         .options(**_file_options(source))
         .load(source["path"])
     )
-    return files.repartition(slots)

@@ -13,7 +13,7 @@ from postflow.functions.followers import parse_follower_count
 from postflow.functions.keys import object_key
 from postflow.functions.wire import decode_wire, encode_wire
 from postflow.operators.cleaning import clean_pins, null_placeholders
-from postflow.schema import WIRE_NAMES, WIRE_SCHEMA
+from postflow.schema import WIRE_FIELDS, WIRE_NAMES, WIRE_SCHEMA
 from postflow.sinks.relational import CASSANDRA, overwrite_options
 from postflow.sources.jdbc import range_read_options
 
@@ -191,3 +191,44 @@ def test_json_objects_read_back(spark, small_tables):
     want = decode_wire(docs, "document").select(*WIRE_NAMES)
     assert back.select(*WIRE_NAMES).exceptAll(want).count() == 0
     assert back.count() == docs.count()
+
+
+def test_only_one_whole_json_object_is_decoded(spark):
+    from postflow.functions.wire import decode_wire, json_string_field
+
+    # Made-up bodies: one valid record, then the same with text before, behind or around it.
+    fields = {name: "x" for name, kind in WIRE_FIELDS if kind == "string"}
+    good = json.dumps({**fields, "index": 7, "downloaded": "+1"})
+    bodies = {
+        good: True,
+        f" {good}\n": True,
+        good + " garbage": False,
+        good + good: False,
+        good + "," + good: False,
+        good + "}": False,
+        good + ',"a":1': False,
+        f"[{good}]": False,
+        good[:-1]: False,
+        good.replace('"+1"', '"7\\n"'): False,
+    }
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    rows = decode_wire(df, "body", ["body"]).collect()
+    assert {r.body: r.problem is None for r in rows} == bodies
+    objects = {r.body: r.id for r in df.select("body", json_string_field(df.body, "unique_id").alias("id")).collect()}
+    assert {b for b, i in objects.items() if i == "x"} == {b for b, ok in bodies.items() if ok or "7\\n" in b}
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    from postflow.functions.wire import decode_wire
+
+    fields = {name: "x" for name, kind in WIRE_FIELDS if kind == "string"} | {"index": 1, "downloaded": 0}
+    for written in ("1.50", "1e3", "12", "-0.10", "123456789012345678901234567890123456789012"):
+        body = json.dumps({**fields, "title": "@"}).replace('"@"', written)
+        assert decode_wire(spark.createDataFrame([(body,)], "body string"), "body").first().title == written
+
+
+def test_follower_counts_take_nothing_behind_them(spark):
+    from postflow.functions.followers import parse_exact
+
+    df = spark.createDataFrame([("25k\n",), ("25k",)], "t string")
+    assert [r[0] for r in df.select(parse_exact(df.t)).collect()] == [None, 25000]
