@@ -76,7 +76,8 @@ def find_templates(
         .withColumn("code", F.xxhash64("gram"))
     )
     votes = (
-        grams.join(templates, "code")
+        # The templates were listed by the caller, so they fit in memory; all grams stay where they are.
+        grams.join(F.broadcast(templates), "code")
         .where("gram = pair")
         .groupBy("_row", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("hits"))
