@@ -51,29 +51,34 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 class WordTokens:
     """Token ids of texts, by way of the distinct strings between their white space.
 
-    Right for tokenizers that drop white space and treat what lies between on its own. Plain ASCII
-    strings of a tokenizer that lower-cases go straight to its merge table.
+    Right for tokenizers that drop white space and treat what lies between on its own. For one that
+    lower-cases, ASCII letters go straight to its merge table, and the marks behind them, which such
+    tokenizers keep apart from letters, are looked up.
     """
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         steps = json.loads(source)
         normalizers = (steps.get("normalizer") or {}).get("normalizers", [])
-        self.plain = re.compile(r"[a-z]+") if any(n["type"] == "Lowercase" for n in normalizers) else None
+        self.plain = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)") if any(n["type"] == "Lowercase" for n in normalizers) else None
         self.known: dict[bytes, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, words: list[bytes]) -> list[bytes]:
-        plain, rest = {}, []
+        found, rest = {}, []
         for word in words:
             text = word.decode("utf-8", "replace")
-            low = text.lower() if text.isascii() else ""
-            if self.plain and self.plain.fullmatch(low):
-                plain[word] = np.array([t.id for t in self.tokenizer.model.tokenize(low)], dtype=_ID).tobytes()
+            plain = self.plain.fullmatch(text.lower()) if self.plain and text.isascii() else None
+            if plain:
+                letters, marks = plain.groups()
+                if marks not in self.marks:
+                    self.marks[marks] = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, dtype=_ID).tobytes()
+                found[word] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], dtype=_ID).tobytes() + self.marks[marks]
             else:
                 rest.append((word, text))
         encoded = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        plain.update((word, np.array(e.ids, dtype=_ID).tobytes()) for (word, _), e in zip(rest, encoded))
-        return [plain[word] for word in words]
+        found.update((word, np.array(e.ids, dtype=_ID).tobytes()) for (word, _), e in zip(rest, encoded))
+        return [found[word] for word in words]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
