@@ -109,7 +109,8 @@ def train_language(
         .select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"))
     )
     sample = (
-        docs.join(F.broadcast(chosen), (F.col(doc_id) == F.col("_id")) & (F.col(lang) == F.col("_lang")))
+        docs.select(doc_id, text, lang)
+        .join(F.broadcast(chosen), (F.col(doc_id) == F.col("_id")) & (F.col(lang) == F.col("_lang")))
         .where(F.length(text).between(1, max_chars))
         .select("_id", text, "_lang")
         .toArrow()

@@ -109,7 +109,9 @@ def nearest_neighbours(
             x /= np.abs(x).max(axis=1, keepdims=True)
             y /= np.abs(y).max(axis=1, keepdims=True)
             x_norm, y_norm = np.sqrt((x * x).sum(axis=1)), np.sqrt((y * y).sum(axis=1))
-            for q, near in forest_search(x, y, trees, int(candidate_share * len(x)), seed):
+            # With k + 1 entries a tree, the ranges hold at least k vectors besides the query's own.
+            enough = max(int(candidate_share * len(x)), trees * (k + 1))
+            for q, near in forest_search(x, y, trees, enough, seed):
                 near = near[ids[near] != query_ids[q]]
                 score = x[near] @ y[q] / (x_norm[near] * y_norm[q])
                 if len(near) > k:

@@ -197,9 +197,9 @@ def masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; ``docs`` must be stored data."""
     placed = docs.withColumn("_place", F.monotonically_increasing_id())
-    spans = find_personal_data(placed, text, ("_place",)).where(F.size("spans") > 0).select("_place", "spans")
+    spans = find_personal_data(placed, text, ("_place",)).where(F.size("spans") > 0).select("_place", F.col("spans").alias("_spans"))
     return (
         placed.join(spans, "_place", "left")
-        .withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("spans"))))
-        .drop("_place", "spans")
+        .withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("_spans"))))
+        .drop("_place", "_spans")
     )

@@ -213,7 +213,8 @@ def train_toxicity(
         .limit(rows)
     )
     sample = (
-        docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))
+        docs.select(doc_id, text)
+        .join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))
         .where(F.length(text) <= max_chars)
         .select("_id", text, "_label")
         .dropDuplicates(["_id"])
