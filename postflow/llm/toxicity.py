@@ -141,6 +141,9 @@ def fit_toxicity(labelled: list[tuple[str, int]], landmarks: int = 32) -> Toxici
     seen: set[str] = set()
     split: dict[str, list[str]] = {}
     words, fragment_counts, toxic, texts = {0: Counter(), 1: Counter()}, Counter(), [], []
+    # Toxic texts come first: of the clean ones, only fragments that toxic texts have are counted.
+    labelled = sorted(labelled, key=lambda pair: -pair[1])
+    candidates: set[str] = set()
     for text, label in labelled:
         sentences = _SENTENCE.split(text)
         found = {s: chunks(s) for s in sentences}
@@ -153,8 +156,9 @@ def fit_toxicity(labelled: list[tuple[str, int]], landmarks: int = 32) -> Toxici
         parts = {z for p in fresh for z in fragments(p)}
         if label:
             toxic.append(parts)
+            candidates |= parts
         else:
-            fragment_counts.update(parts)
+            fragment_counts.update(parts & candidates)
     chosen = choose_landmarks(toxic, fragment_counts, n_toxic / len(labelled), landmarks)
     every = sorted({*words[0], *words[1]})
     if not chosen:
