@@ -89,3 +89,16 @@ def running_max_before(
     prefix = seg_max.select(*keys, _SEGMENT, F.max("_seg_max").over(earlier).alias("_before"))
     joined = scanned.join(prefix, [*keys, _SEGMENT], "left")
     return joined.select(*df.columns, F.greatest("_so_far", "_before").alias(alias))
+
+
+def with_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], alias: str, segment: Column) -> DataFrame:
+    """Add ``alias``: the 1-based place of each row among the rows of its key, ordered by ``order``.
+
+    ``order`` must make the order total within ``keys``, and ``segment`` must never decrease along it.
+    """
+    seg = df.withColumn(_SEGMENT, segment)
+    scanned = seg.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, _SEGMENT).orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+    counts = seg.groupBy(*keys, _SEGMENT).agg(F.count(F.lit(1)).alias("_rows"))
+    before = counts.select(*keys, _SEGMENT, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return scanned.join(before, [*keys, _SEGMENT]).select(*df.columns, (F.col("_before") + F.col("_place")).alias(alias))

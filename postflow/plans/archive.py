@@ -18,6 +18,8 @@ previous run stopped and reprocesses nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from postflow.operators.cleaning import clean_pins
 from postflow.operators.latest import latest_by_key
 from postflow.operators.messages import latest_valid_pins, valid_messages
 from postflow.plans.common import messages
-from postflow.plans.common_sql import ARCHIVE_DECODED_BODY, BASE_PINS_BODY, BASE_PINS_CTE
+from postflow.plans.common_sql import ARCHIVE_DECODED_BODY, BASE_PINS_BODY, BASE_PINS_CTE, decoded_cte
 from postflow.plans.topic import keyed_messages
 from postflow.schema import CLEAN_COLUMNS, MESSAGE_ORDER, WIRE_NAMES
 from postflow.sinks.files import run_folder
@@ -37,7 +39,7 @@ from postflow.sinks.keyed import read_current, write_version
 from postflow.sinks.objects import write_objects
 from postflow.sources.tables import read_table
 from postflow.sources.topic import file_topic, read_topic_stream
-from postflow.streaming.runner import run_available, run_batches
+from postflow.streaming.runner import run_batches
 
 ARCHIVE_ORDER = ("last_modified", "object_key")
 
@@ -222,6 +224,9 @@ def archive_topic_backlog(spark: SparkSession, tables: str) -> DataFrame:
     return current_archive(spark, archive_path).select("unique_id", "object_key", "body", "from_topic")
 
 
+APPEND_SCHEMA = "partition int, offset bigint, event_time timestamp, unique_id string, value string, arrival_date date"
+
+
 def archivable_rows(stream: DataFrame) -> DataFrame:
     """Rows of the append-only archive: every message with a readable unique_id, unchanged."""
     text = stream.withColumn("value_text", F.col("value").cast("string"))
@@ -236,29 +241,29 @@ def archivable_rows(stream: DataFrame) -> DataFrame:
 
 
 def run_append_archive(spark: SparkSession, source: dict, table_path: str, checkpoint: str, rejects_path: str) -> None:
-    """Append every new archivable message to a Parquet table partitioned by arrival date.
+    """Append every new archivable message to a Parquet table, filed under its arrival date.
 
-    Spark's file sink commits each micro-batch exactly once through its metadata log, so a rerun
-    or restart from ``checkpoint`` adds nothing twice. Messages without a readable unique_id are
-    written to ``rejects_path`` by a second query on the same source.
+    Each micro-batch has a folder of its own, so one delivered again after a failure replaces its rows
+    instead of adding copies. Messages without a readable unique_id go to ``rejects_path``.
     """
-    rows = archivable_rows(read_topic_stream(spark, source))
-    # One writer per arrival date and micro-batch instead of one per date and task: far fewer
-    # files. As a rebalance, batch runs with adaptive execution also split a very large date.
-    archive = rows.where(F.col("unique_id").isNotNull()).hint("rebalance", "arrival_date")
-    run_available(
-        archive.writeStream.format("parquet").partitionBy("arrival_date").option("path", table_path),
-        f"{checkpoint}/archive",
-    )
-    rejects = rows.where(F.col("unique_id").isNull()).drop("unique_id")
-    run_available(rejects.writeStream.format("parquet").option("path", rejects_path), f"{checkpoint}/rejects")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = archivable_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # About one file per date and micro-batch, more for a very large date.
+            filed = rows.where(F.col("unique_id").isNotNull()).hint("rebalance", "arrival_date")
+            filed.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{table_path}/batch={batch_id:012d}")
+            write_version(rows.where(F.col("unique_id").isNull()).drop("unique_id"), rejects_path, f"{batch_id:012d}")
+        finally:
+            rows.unpersist()
+
+    run_batches(read_topic_stream(spark, source), checkpoint, handle)
 
 
-def read_append_archive(spark: SparkSession, table_path: str) -> DataFrame:
-    table = spark.read.parquet(table_path)
-    return table.select(
-        "partition", "offset", F.col("arrival_date").cast("date"), "event_time", "unique_id", "value"
-    )
+def read_append_archive(spark: SparkSession, *table_paths: str) -> DataFrame:
+    """All records of the archive folders ``table_paths``."""
+    columns = ["partition", "offset", "arrival_date", "event_time", "unique_id", "value"]
+    return reduce(DataFrame.unionByName, [spark.read.schema(APPEND_SCHEMA).parquet(p).select(columns) for p in table_paths])
 
 
 def append_parquet_archive(spark: SparkSession, tables: str) -> DataFrame:
@@ -268,6 +273,34 @@ def append_parquet_archive(spark: SparkSession, tables: str) -> DataFrame:
     return read_append_archive(spark, f"{folder}/table")
 
 
+def compact_append_archive(archive: DataFrame, target_path: str) -> None:
+    """Write the latest record of every pin of an append-only archive to the new folder ``target_path``.
+
+    The old folders stay as they are, so a run broken off half-way loses nothing. To go on, append new
+    messages to another folder with the same checkpoint, and read it together with ``target_path``.
+    """
+    columns = archive.columns
+    latest = latest_by_key(archive, "unique_id", ["event_time", "partition", "offset"]).select(columns)
+    latest.hint("rebalance", "arrival_date").write.partitionBy("arrival_date").parquet(target_path)
+
+
+def compact_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Compact the archive of the whole topic; per arrival date, its records and bytes before and after."""
+    folder = run_folder(spark, "compact-archive")
+    run_append_archive(spark, file_topic(tables), f"{folder}/table", f"{folder}/checkpoint", f"{folder}/rejects")
+    archive = read_append_archive(spark, f"{folder}/table")
+    compact_append_archive(archive, f"{folder}/compacted")
+
+    def volume(part: DataFrame, when: str) -> DataFrame:
+        return part.groupBy("arrival_date").agg(
+            F.count(F.lit(1)).alias(f"records_{when}"), F.sum(F.octet_length("value")).alias(f"bytes_{when}")
+        )
+
+    after = volume(read_append_archive(spark, f"{folder}/compacted"), "after")
+    joined = volume(archive, "before").join(after, "arrival_date", "left").na.fill(0)
+    return joined.select("arrival_date", "records_before", "records_after", "bytes_before", "bytes_after")
+
+
 def export_documents(msgs: DataFrame) -> DataFrame:
     """The latest valid record of every pin as an indented ASCII JSON document under a safe key."""
     latest = latest_valid_pins(msgs, WIRE_NAMES)
@@ -534,3 +567,17 @@ SELECT """
     + _CLEAN_SELECT.format(followers=_FOLLOWERS)
     + "\nFROM chosen"
 )
+
+COMPACT_ARCHIVE_SQL = (
+    "WITH "
+    + decoded_cte("pin_messages", "try(decode(value))", '"partition", "offset", "timestamp", value')
+    + """, records AS (
+  SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS arrival_date, octet_length(value) AS bytes,
+         row_number() OVER (PARTITION BY j ->> '$.unique_id'
+                            ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1 AS stays
+  FROM decoded WHERE json_type(j, '$.unique_id') = 'VARCHAR'
+)
+SELECT arrival_date, count(*) AS records_before, count(*) FILTER (WHERE stays) AS records_after,
+       sum(bytes) AS bytes_before, coalesce(sum(bytes) FILTER (WHERE stays), 0) AS bytes_after
+FROM records GROUP BY arrival_date"""
+)

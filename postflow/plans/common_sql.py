@@ -105,6 +105,15 @@ FOLLOWERS_EXACT_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{1,12}}([.][0-9
 
 VALID_MESSAGES_CTE = "WITH " + VALID_MESSAGES_BODY
 
+# The cleaned record, from the fields of a wire record.
+CLEANED_SQL = """unique_id, try_cast("index" AS INTEGER) AS index_id,
+  CASE WHEN title = 'No Title Data Available' THEN NULL ELSE title END AS title, category,
+  CASE WHEN description IN ('No description available', 'No description available Story format') THEN NULL ELSE description END AS description,
+  """ + FOLLOWERS_EXACT_SQL.format(c="follower_count") + """ AS follower_count,
+  CASE WHEN tag_list = 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e' THEN NULL ELSE tag_list END AS tag_list,
+  is_image_or_video, CASE WHEN image_src = 'Image src error.' THEN NULL ELSE image_src END AS image_src,
+  downloaded, save_location"""
+
 # Base pins: per unique_id the valid message with greatest (timestamp, partition, offset).
 BASE_PINS_BODY = (
     VALID_MESSAGES_BODY

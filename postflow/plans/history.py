@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from postflow.functions.followers import EXACT_PATTERN
 from postflow.functions.timeparts import utc_date, utc_hour, utc_month_start, utc_weekday
+from postflow.operators.cleaning import clean_pins
+from postflow.operators.latest import latest_by_key
 from postflow.operators.messages import valid_messages
 from postflow.operators.sequence import time_bucket, with_previous
 from postflow.plans.common import messages, valid
-from postflow.plans.common_sql import VALID_MESSAGES_CTE
+from postflow.plans.common_sql import CLEANED_SQL, VALID_MESSAGES_CTE
 from postflow.plans.posters import poster
-from postflow.schema import MESSAGE_ORDER, NO_POSTER, PLACEHOLDERS, WIRE_NAMES
+from postflow.schema import CLEAN_COLUMNS, MESSAGE_ORDER, NO_POSTER, PLACEHOLDERS, WIRE_NAMES
 
 COMPARED_FIELDS = tuple(n for n in WIRE_NAMES if n != "unique_id")
-DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def pin_version_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,7 +47,7 @@ def pin_version_history(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def pin_field_changes(spark: SparkSession, tables: str, bucket_micros: int = DAY_MICROS) -> DataFrame:
+def pin_field_changes(spark: SparkSession, tables: str, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """One row per wire field that changed between consecutive valid versions of a pin.
 
     Versions are ordered by (timestamp, partition, offset); values are compared as text
@@ -76,6 +78,36 @@ def pin_field_changes(spark: SparkSession, tables: str, bucket_micros: int = DAY
     return exploded.select("unique_id", "partition", "offset", "event_time", "c.field", "c.old_value", "c.new_value")
 
 
+def pin_states(valid_rows: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Every state a pin went through: ``valid_from``, ``valid_to`` and the cleaned record.
+
+    Of messages of a pin at the same time only the last counts, and one that repeats the state before
+    it prolongs that state. ``valid_to`` is NULL for the state that still holds. Late messages take
+    the place that their timestamp gives them.
+    """
+    cleaned = clean_pins(valid_rows, keep=MESSAGE_ORDER)
+    moments = latest_by_key(cleaned, ["unique_id", "timestamp"], ["partition", "offset"], CLEAN_COLUMNS).checkpoint()
+    record = [c for c in CLEAN_COLUMNS if c != "unique_id"]
+    paired = with_previous(
+        moments, ["unique_id"], ["timestamp"], [*record, "timestamp"], time_bucket("timestamp", bucket_micros)
+    )
+    repeats = F.col("prev_timestamp").isNotNull()
+    for c in record:
+        repeats = repeats & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    starts = paired.where(~repeats).select(F.col("timestamp").alias("valid_from"), *CLEAN_COLUMNS)
+    # Going backwards in time, the previous start is the end of a state.
+    backwards = starts.withColumn("_back", -F.unix_micros("valid_from")).checkpoint()
+    ended = with_previous(
+        backwards, ["unique_id"], ["_back"], ["valid_from"], F.floor(F.col("_back") / F.lit(bucket_micros))
+    )
+    return ended.select("valid_from", F.col("prev_valid_from").alias("valid_to"), *CLEAN_COLUMNS)
+
+
+def pin_history_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every past state of every pin with its period of validity, for queries as of any time."""
+    return pin_states(valid(spark, tables))
+
+
 def new_pins_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day: valid messages, pins seen for the first time, and distinct pins active."""
     msgs = valid(spark, tables).select("unique_id", "timestamp").withColumn("day", utc_date(F.col("timestamp")))
@@ -222,3 +254,25 @@ WHERE follower_count <> 'User Info Error'
   AND NOT regexp_full_match(follower_count, '[0-9]{1,12}([.][0-9]{1,6})?[kM]?')
 GROUP BY follower_count"""
 )
+
+_OTHER_COLUMNS = ", ".join(c for c in CLEAN_COLUMNS if c != "unique_id")
+
+PIN_HISTORY_INTERVALS_SQL = (
+    VALID_MESSAGES_CTE
+    + """, moments AS (
+  SELECT "timestamp" AS valid_from, """
+    + CLEANED_SQL
+    + f"""
+  FROM valid
+  QUALIFY row_number() OVER (PARTITION BY unique_id, "timestamp" ORDER BY "partition" DESC, "offset" DESC) = 1
+), paired AS (
+  SELECT *, row({_OTHER_COLUMNS}) AS state, row_number() OVER w AS place,
+         lag(row({_OTHER_COLUMNS})) OVER w AS state_before
+  FROM moments WINDOW w AS (PARTITION BY unique_id ORDER BY valid_from)
+), starts AS (
+  SELECT * FROM paired WHERE place = 1 OR state IS DISTINCT FROM state_before
+)
+SELECT valid_from, lead(valid_from) OVER (PARTITION BY unique_id ORDER BY valid_from) AS valid_to,
+       unique_id, {_OTHER_COLUMNS}
+FROM starts"""
+)

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.timeparts import utc_date
-from postflow.functions.wire import decode_wire, route_rows
-from postflow.plans.common_sql import decoded_cte
+from postflow.functions.wire import decode_wire, encode_wire, route_rows
+from postflow.operators.messages import valid_messages
+from postflow.operators.sequence import time_bucket, with_number
+from postflow.plans.common import messages
+from postflow.plans.common_sql import VALID_MESSAGES_BODY, decoded_cte
 from postflow.schema import WIRE_NAMES
 from postflow.sinks.files import run_folder
 from postflow.sinks.topic import read_published, topic_records, write_topic
@@ -74,6 +77,40 @@ def ingest_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return rejected_requests(decode_requests(read_table(spark, tables, "ingest_requests")))
 
 
+def lost_requests(requests: DataFrame, topic_messages: DataFrame) -> DataFrame:
+    """Valid requests that have no message of their own in the topic: request_id, received_at, the 12 fields.
+
+    Every valid request should have given one message with an equal record. Where a record has more
+    requests than messages, its last requests by (received_at, request_id) are the lost ones.
+    """
+    record = F.sha2(encode_wire(), 256).alias("_record")
+    kept = ["request_id", "received_at", *WIRE_NAMES]
+    accepted = route_rows(decode_requests(requests), F.col("problem").isNull(), kept).select(record, *kept).checkpoint()
+    arrived = valid_messages(topic_messages).select(record).groupBy("_record").agg(F.count(F.lit(1)).alias("_arrived"))
+    # A record that was posted very often is numbered hour by hour rather than in one task.
+    numbered = with_number(accepted, ["_record"], ["received_at", "request_id"], "_number", time_bucket("received_at"))
+    lost = F.col("_number") > F.coalesce("_arrived", F.lit(0))
+    return numbered.join(arrived, "_record", "left").where(lost).select(*kept)
+
+
+def run_replay(spark: SparkSession, requests: DataFrame, topic_messages: DataFrame, topic: dict, lost_path: str) -> DataFrame:
+    """Publish the lost requests to ``topic`` again; returns them as recorded in ``lost_path``.
+
+    They are recorded before they are published. A later run finds only what the topic still lacks.
+    """
+    lost_requests(requests, topic_messages).write.parquet(lost_path)
+    lost = spark.read.parquet(lost_path)
+    write_topic(topic_records(lost, headers={"request_id": F.col("request_id").cast("string")}), topic)
+    return lost
+
+
+def replay_lost_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Find accepted requests whose message never reached the topic, and publish them again."""
+    folder = run_folder(spark, "replay")
+    topic = {"format": "parquet", "path": f"{folder}/topic"}
+    return run_replay(spark, read_table(spark, tables, "ingest_requests"), messages(spark, tables), topic, f"{folder}/lost")
+
+
 def ingest_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day of receipt: requests, accepted, rejected, and repeats of an earlier body.
 
@@ -155,3 +192,20 @@ SELECT arg_min(request_id, (received_at, request_id)) AS first_request_id, count
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM ingest_requests WHERE body IS NOT NULL AND length(body) > 0
 GROUP BY body HAVING count(*) >= 2"""
+
+_RECORD_LIST = ", ".join(f'"{n}"' for n in WIRE_NAMES)
+
+REPLAY_LOST_REQUESTS_SQL = (
+    "WITH "
+    + VALID_MESSAGES_BODY
+    + ", "
+    + decoded_cte("ingest_requests", "body", "request_id, received_at", prefix="request_")
+    + f""", arrived AS (
+  SELECT {_RECORD_LIST}, count(*) AS arrived FROM valid GROUP BY ALL
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {_RECORD_LIST} ORDER BY received_at, request_id) AS place
+  FROM request_decoded_ok WHERE ok
+)
+SELECT request_id, received_at, {_RECORD_LIST}
+FROM numbered LEFT JOIN arrived USING ({_RECORD_LIST}) WHERE place > coalesce(arrived, 0)"""
+)

@@ -1,4 +1,4 @@
-"""Learned models over the base pins: a category classifier and a profile recommender.
+"""Learned models: a category classifier, a profile recommender, tag suggestions and a volume forecast.
 
 The classifier is a Spark ML pipeline (tokenise, hash term counts, inverse document frequency,
 multinomial naive Bayes); fitting it is a distributed aggregation of term counts per category, so
@@ -8,6 +8,8 @@ their pins share, learned as weighted feature profiles per poster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -16,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.tags import tag_array
-from postflow.plans.common import base_pins
+from postflow.functions.timeparts import utc_date
+from postflow.operators.rows import with_position
+from postflow.plans.common import base_pins, valid
 from postflow.schema import NO_POSTER
 
 TEXT_FEATURES = 1 << 18
@@ -76,45 +80,91 @@ def poster_features(base: DataFrame) -> DataFrame:
     return exploded.groupBy("poster_name", "feature").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def recommend_posters(features: DataFrame, per_feature: int = 20, top: int = 10) -> DataFrame:
-    """Recommend to every poster the profiles most similar to theirs.
+def profile_groups(features: DataFrame) -> DataFrame:
+    """Per poster: ``profile``, a digest that equal profiles share, the ``norm``, and a ``signature``.
 
-    Similarity is the cosine of the weighted feature profiles. The candidates for a poster are the
-    ``per_feature`` strongest posters of each feature the poster has (a per-feature top list, kept
-    with ``row_number`` so only that many rows per feature leave each task); among them the
-    ``top`` highest cosine scores are recommended. No pair of posters is formed outside those
-    lists, so a feature shared by millions of posters still costs ``per_feature`` rows per poster.
+    Bit ``j`` of the signature says on which side of random hyperplane ``j`` the profile lies; the less
+    two signatures differ, the smaller the angle between the profiles.
     """
-    norms = features.groupBy("poster_name").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    weighted = features.join(norms, "poster_name").select(
-        "poster_name", "feature", (F.col("weight") / F.col("norm")).alias("w")
-    )
-    strongest = Window.partitionBy("feature").orderBy(F.desc("w"), F.asc("poster_name"))
-    leaders = (
-        weighted.withColumn("_r", F.row_number().over(strongest))
-        .where(F.col("_r") <= per_feature)
-        .select("feature", F.col("poster_name").alias("candidate"), F.col("w").alias("cw"))
+    signs = F.xxhash64("feature")
+    side = lambda j: F.sum(F.when(F.getbit(signs, F.lit(j)) == 1, F.col("weight")).otherwise(-F.col("weight"))) > 0
+    bits = [F.when(side(j), F.shiftleft(F.lit(1).cast("long"), j)).otherwise(F.lit(0).cast("long")) for j in range(64)]
+    return features.groupBy("poster_name").agg(
+        F.hex(F.bit_xor(F.xxhash64("feature", "weight"))).alias("profile"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+        reduce(lambda a, b: a.bitwiseOR(b), bits).alias("signature"),
     )
-    candidates = weighted.join(leaders, "feature").where(F.col("candidate") != F.col("poster_name"))
-    pairs = candidates.select("poster_name", "candidate").distinct()
-    # Exact cosine for every candidate pair: join both full profiles on the feature.
-    exact = (
-        pairs.join(weighted, "poster_name")
-        .join(
-            weighted.select(F.col("poster_name").alias("candidate"), "feature", F.col("w").alias("cw")),
-            ["candidate", "feature"],
+
+
+def similar_profiles(profiles: DataFrame, orders: int, near: int) -> DataFrame:
+    """Pairs (profile, other) that are close in one of several sorted orders of the signatures.
+
+    Each order starts the signature at another bit. Sorted, profiles with a long common start stand side
+    by side, however dense their surroundings; each meets those in its own and the adjoining blocks of
+    ``near`` places.
+    """
+    turned = [
+        F.struct(
+            F.lit(k).alias("turn"),
+            F.shiftleft("signature", 64 * k // orders)
+            .bitwiseOR(F.shiftrightunsigned("signature", 64 - 64 * k // orders) if k else F.lit(0).cast("long"))
+            .alias("bits"),
+            F.col("profile"),
         )
-        .groupBy("poster_name", "candidate")
-        .agg(F.sum(F.col("w") * F.col("cw")).alias("score"), F.count(F.lit(1)).alias("shared_features"))
+        for k in range(orders)
+    ]
+    placed = with_position(profiles.select("profile", F.explode(F.array(*turned)).alias("_key")), "_key", "_place")
+    block = F.floor(F.col("_place") / near)
+    own = placed.select("profile", F.explode(F.array(block - 1, block, block + 1)).alias("_block"))
+    others = placed.select(F.col("profile").alias("other"), block.alias("_block"))
+    return own.join(others, "_block").where(F.col("profile") != F.col("other")).select("profile", "other").distinct()
+
+
+def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, near: int = 32) -> DataFrame:
+    """Recommend to every poster the ``top`` profiles most similar to theirs, ties by name.
+
+    Similarity is the exact cosine of the weighted profiles, among candidates found by
+    ``similar_profiles``. Posters with equal profiles are compared as one. More ``orders`` and a larger
+    ``near`` find more of the true nearest, at a cost in proportion.
+    """
+    groups = profile_groups(features).checkpoint()
+    by_name = Window.partitionBy("profile").orderBy("poster_name")
+    # One more than needed, since nobody is recommended to themselves.
+    members = groups.withColumn("_n", F.row_number().over(by_name)).where(F.col("_n") <= top + 1)
+    firsts = members.where(F.col("_n") == 1)
+    vectors = features.join(firsts, "poster_name").select(
+        "profile", "feature", (F.col("weight") / F.col("norm")).alias("w")
     )
-    best = Window.partitionBy("poster_name").orderBy(F.desc("score"), F.asc("candidate"))
-    ranked = exact.withColumn("recommendation_rank", F.row_number().over(best).cast("int"))
-    return ranked.where(F.col("recommendation_rank") <= top).select(
-        "poster_name",
-        "recommendation_rank",
-        F.col("candidate").alias("recommended_poster"),
-        "score",
-        "shared_features",
+    pairs = similar_profiles(firsts, orders, near)
+    others = vectors.select(F.col("profile").alias("other"), "feature", F.col("w").alias("other_w"))
+    scored = (
+        pairs.join(vectors, "profile")
+        .join(others, ["other", "feature"])
+        .groupBy("profile", "other")
+        .agg(F.sum(F.col("w") * F.col("other_w")).alias("score"), F.count(F.lit(1)).alias("shared_features"))
+    )
+    same = vectors.groupBy("profile").agg(F.count(F.lit(1)).alias("shared_features"))
+    scored = scored.unionByName(same.select("profile", F.col("profile").alias("other"), F.lit(1.0).alias("score"), "shared_features"))
+    named = scored.join(members.select(F.col("profile").alias("other"), F.col("poster_name").alias("name")), "other")
+    named = named.withColumn("score", F.round("score", 12))
+    best = Window.partitionBy("profile").orderBy(F.desc("score"), F.asc("name"))
+    lists = (
+        named.withColumn("_n", F.row_number().over(best))
+        .where(F.col("_n") <= top + 1)
+        .groupBy("profile")
+        .agg(F.array_sort(F.collect_list(F.struct("_n", "name", "score", "shared_features"))).alias("_best"))
+    )
+    for_poster = F.slice(F.filter("_best", lambda r: r["name"] != F.col("poster_name")), 1, top)
+    return (
+        groups.join(lists, "profile")
+        .select("poster_name", F.posexplode(for_poster).alias("_at", "r"))
+        .select(
+            "poster_name",
+            (F.col("_at") + 1).alias("recommendation_rank"),
+            F.col("r.name").alias("recommended_poster"),
+            "r.score",
+            "r.shared_features",
+        )
     )
 
 
@@ -123,3 +173,72 @@ def profile_recommender(spark: SparkSession, tables: str) -> DataFrame:
     base = base_pins(spark, tables, ["poster_name", "category", "tag_list"])
     return recommend_posters(poster_features(base).checkpoint())
 
+
+def learn_tags(tagged: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` tags for pins of every category: ``category`` and ``tags``, best first.
+
+    ``tagged`` has ``category`` and ``tags``. Tags that most pins of the category have come first; a
+    category with too few is filled up with the most frequent tags of all. The row with a NULL category
+    holds these, for categories never seen.
+    """
+    uses = tagged.select("category", F.explode(F.array_distinct("tags")).alias("tag"))
+    counts = uses.groupBy("category", "tag").agg(F.count(F.lit(1)).alias("pins")).checkpoint()
+    best = Window.partitionBy("category").orderBy(F.desc("pins"), F.asc("tag"))
+    ranked = counts.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= top)
+    own = ranked.groupBy("category").agg(F.array_sort(F.collect_list(F.struct("_n", "tag")))["tag"].alias("own"))
+    overall = counts.groupBy("tag").agg(F.sum("pins").alias("pins")).orderBy(F.desc("pins"), F.asc("tag")).limit(top)
+    common = overall.agg(F.array_sort(F.collect_list(F.struct((-F.col("pins")).alias("_n"), "tag")))["tag"].alias("own"))
+    filled = own.select("category", F.slice(F.array_union("own", common.scalar()), 1, top).alias("tags"))
+    return filled.unionByName(common.select(F.lit(None).cast("string").alias("category"), F.col("own").alias("tags")))
+
+
+def suggest_tags(model: DataFrame, pins: DataFrame) -> DataFrame:
+    """The learned tags for each of ``pins`` (unique_id, category), one row per suggestion."""
+    common = model.where(F.col("category").isNull()).select("tags").scalar()
+    joined = pins.select("unique_id", "category").join(model.where(F.col("category").isNotNull()), "category", "left")
+    listed = joined.select("unique_id", F.posexplode(F.coalesce("tags", common)).alias("_at", "tag"))
+    return listed.select("unique_id", (F.col("_at") + 1).alias("suggestion_rank"), "tag")
+
+
+def suggest_missing_tags(spark: SparkSession, tables: str) -> DataFrame:
+    """Five suggested tags for every latest pin that has none, learned from the pins that have some."""
+    base = base_pins(spark, tables, ["category", "tag_list"])
+    pins = base.select("unique_id", "category", tag_array(F.col("tag_list")).alias("tags")).checkpoint()
+    return suggest_tags(learn_tags(pins.where(F.size("tags") > 0)).checkpoint(), pins.where(F.size("tags") == 0))
+
+
+def forecast_volume(daily: DataFrame, ahead: int = 28, window: int = 56) -> DataFrame:
+    """Expected posts per category on each of the ``ahead`` days after the last day of ``daily``.
+
+    ``daily`` has ``category``, ``day`` and ``posts``; absent days count as 0. The forecast lies half-way
+    between the mean of the last ``window`` days (or of all, if fewer) and that of the same weekday in them.
+    """
+    last, first = daily.agg(F.max("day")).scalar(), daily.agg(F.min("day")).scalar()
+    dated = daily.select("category", "posts", F.date_diff(last, "day").alias("age"))
+    recent = F.when(F.col("age") < window, F.col("posts")).otherwise(0)
+    # Weekdays are told apart by their distance from the last day, modulo 7.
+    weekdays = [F.sum(F.when(F.col("age") % 7 == k, recent).otherwise(0)) for k in range(7)]
+    totals = dated.groupBy("category").agg(F.sum(recent).alias("total"), F.array(*weekdays).alias("weekdays"))
+    future = totals.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+    days = F.least(F.lit(window), F.date_diff(last, first) + 1)
+    same = F.pmod(-F.col("_step"), F.lit(7))
+    staged = future.select(
+        "category",
+        F.date_add(last, F.col("_step")).alias("day"),
+        (F.col("total") / days).alias("_mean"),
+        F.get("weekdays", same).alias("_posts"),
+        F.floor((days - 1 - same + 7) / 7).alias("_times"),
+    )
+    expected = F.when(F.col("_times") > 0, (F.col("_mean") + F.col("_posts") / F.col("_times")) / 2)
+    return staged.select("category", "day", F.coalesce(expected, "_mean").alias("expected_posts"))
+
+
+def daily_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid messages per category and UTC day, resends included."""
+    day = utc_date(F.col("timestamp")).alias("day")
+    return valid(spark, tables).groupBy("category", day).agg(F.count(F.lit(1)).alias("posts"))
+
+
+def forecast_category_volume(spark: SparkSession, tables: str) -> DataFrame:
+    """How many pins each category will receive on each of the next 28 days."""
+    return forecast_volume(daily_posts(spark, tables).checkpoint())

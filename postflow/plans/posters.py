@@ -78,22 +78,20 @@ def pins_with_accounts(spark: SparkSession, tables: str) -> DataFrame:
 def poster_leaderboard(spark: SparkSession, tables: str, top: int = 100) -> DataFrame:
     """The posters with the most base pins, ranks 1 to ``top`` with all ties kept.
 
-    The cut-off pin count is found with a distributed top-k (``orderBy().limit()`` keeps ``top``
-    rows per task); only posters at or above it are ranked, so the ranking window sees about
-    ``top`` rows rather than every poster.
+    Ranks are worked out on the ``top`` largest distinct pin counts, so tied posters never meet in one task.
     """
     base = base_pins(spark, tables, ["poster_name", "follower_count"]).withColumn("poster_name", poster())
     per_poster = (
         base.where(F.col("poster_name").isNotNull())
         .groupBy("poster_name")
         .agg(F.count(F.lit(1)).alias("pins"), F.max("followers").alias("followers"))
+        .checkpoint()
     )
-    cutoff = per_poster.orderBy(F.desc("pins")).limit(top).agg(F.min("pins")).scalar()
-    leaders = per_poster.where(F.col("pins") >= cutoff)
-    ranking = Window.orderBy(F.desc("pins"))
-    return leaders.select(
-        F.rank().over(ranking).cast("int").alias("poster_rank"), "poster_name", "pins", "followers"
-    )
+    sizes = per_poster.groupBy("pins").agg(F.count(F.lit(1)).alias("_posters")).orderBy(F.desc("pins")).limit(top)
+    ahead = F.sum("_posters").over(Window.orderBy(F.desc("pins")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = sizes.select("pins", (F.coalesce(ahead, F.lit(0)) + 1).cast("int").alias("poster_rank"))
+    leaders = per_poster.join(F.broadcast(ranks.where(F.col("poster_rank") <= top)), "pins")
+    return leaders.select("poster_rank", "poster_name", "pins", "followers")
 
 
 def poster_follower_trend(spark: SparkSession, tables: str) -> DataFrame:

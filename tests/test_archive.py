@@ -20,6 +20,7 @@ CASES = [
     (q.read_archive_objects, q.READ_ARCHIVE_OBJECTS_SQL),
     (q.archive_integrity_check, q.ARCHIVE_INTEGRITY_CHECK_SQL),
     (q.rebuild_batch_snapshot, q.REBUILD_BATCH_SNAPSHOT_SQL),
+    (q.compact_archive, q.COMPACT_ARCHIVE_SQL),
     (q.preview_pins, q.PREVIEW_PINS_SQL),
     (q.snapshot_drift, q.SNAPSHOT_DRIFT_SQL),
     (q.daily_batch_refresh, q.DAILY_BATCH_REFRESH_SQL),
@@ -106,7 +107,7 @@ def test_append_archive_is_exactly_once_and_compacts_to_latest(spark, tables):
     q.run_append_archive(spark, source, f"{folder}/t", f"{folder}/cp", f"{folder}/rejects")
     again = q.read_append_archive(spark, f"{folder}/t")
     assert again.count() == n
-    assert any(d.startswith("arrival_date=") for d in os.listdir(local_path(f"{folder}/t")))
+    assert any(d.startswith("arrival_date=") for d in os.listdir(local_path(f"{folder}/t/batch={0:012d}")))
     from postflow.operators.latest import latest_by_key
 
     compacted = latest_by_key(again, "unique_id", ["event_time", "partition", "offset"]).select(
@@ -152,3 +153,34 @@ def test_daily_refresh_twice_changes_nothing(spark, small_tables):
     q.run_daily_refresh(spark, file_topic(small_tables), folder)
     second = sorted(map(tuple, q.current_batch_table(spark, folder).collect()), key=repr)
     assert first == second
+
+
+def test_appends_after_compaction_replace_compacted_records(spark):
+    # Made-up messages: two pins with several versions; one more version of the first comes later.
+    folder = run_folder(spark, "compact-test")
+    source = {"format": "parquet", "path": f"{folder}/topic", "options": {}}
+
+    def send(rows):
+        values = "CAST(value AS BINARY) AS key, CAST(value AS BINARY) AS value, 'pins' AS topic, partition, offset"
+        sent = spark.createDataFrame(rows, "value string, partition int, offset long, at string")
+        columns = [*values.replace(", ", ",").split(","), "timestamp(at) AS timestamp", "0 AS timestampType"]
+        sent.selectExpr(*columns).coalesce(1).write.mode("append").parquet(source["path"])
+
+    def append(part):
+        q.run_append_archive(spark, source, f"{folder}/{part}", f"{folder}/checkpoint", f"{folder}/{part}-rejects")
+
+    def latest(*parts):
+        rows = q.read_append_archive(spark, *[f"{folder}/{p}" for p in parts]).collect()
+        return {r.unique_id: r.value for r in sorted(rows, key=lambda r: (r.event_time, r.partition, r.offset))}, len(rows)
+
+    a, b = '{"unique_id":"a","v":%d}', '{"unique_id":"b","v":%d}'
+    send([(a % 1, 0, 1, "2024-01-01"), (a % 2, 0, 2, "2024-01-02"), (b % 1, 0, 3, "2024-01-01"), (b % 1, 0, 4, "2024-01-01")])
+    append("first")
+    q.compact_append_archive(q.read_append_archive(spark, f"{folder}/first"), f"{folder}/compacted")
+    assert latest("compacted") == ({"a": a % 2, "b": b % 1}, 2)
+    send([(a % 3, 0, 5, "2024-01-03")])
+    append("second")
+    assert latest("compacted", "second") == ({"a": a % 3, "b": b % 1}, 3)
+    both = q.read_append_archive(spark, f"{folder}/compacted", f"{folder}/second")
+    q.compact_append_archive(both, f"{folder}/again")
+    assert latest("again") == ({"a": a % 3, "b": b % 1}, 2)

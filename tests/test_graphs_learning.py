@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import os
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from postflow.functions.tags import tag_array
 from postflow.operators.components import connected_components, link_components
 from postflow.plans import adhoc, graphs, learning
 from postflow.plans.common import base_pins
 from postflow.schema import PLACEHOLDERS
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 
 ALL_PLACEHOLDERS = {p for own in PLACEHOLDERS.values() for p in own}
 
@@ -169,13 +173,81 @@ def test_classifier_labels_every_pin(spark, tables):
         assert 0.0 <= r["confidence"] <= 1.0
 
 
-def test_recommender_scores_are_cosines(spark, small_tables):
-    recs = learning.profile_recommender(spark, small_tables).collect()
-    assert recs
-    for r in recs:
-        assert r["poster_name"] != r["recommended_poster"]
-        assert 0.0 < r["score"] <= 1.0 + 1e-9
-        assert 1 <= r["recommendation_rank"] <= 10
+def test_recommendations_are_the_nearest_profiles(spark):
+    """At least 95% of the true ten nearest are found, and every score is the cosine."""
+    features = learning.poster_features(base_pins(spark, os.path.join(data_dir(), "sf0.01"), ["poster_name", "category", "tag_list"])).checkpoint()
+    profiles = {}
+    for r in features.collect():
+        profiles.setdefault(r.poster_name, {})[r.feature] = r.weight
+    norm = {n: math.sqrt(sum(w * w for w in p.values())) for n, p in profiles.items()}
+    cosine = lambda a, b: sum(w * profiles[b].get(f, 0) for f, w in profiles[a].items()) / norm[a] / norm[b]
+    found = {}
+    for r in learning.recommend_posters(features).collect():
+        assert r.poster_name != r.recommended_poster
+        assert abs(r.score - cosine(r.poster_name, r.recommended_poster)) < 1e-9
+        found.setdefault(r.poster_name, []).append(r.recommended_poster)
+    hits = 0
+    for name in profiles:
+        scores = {o: cosine(name, o) for o in profiles if o != name}
+        tenth = sorted(scores.values())[-10]
+        assert len(set(found[name])) == 10
+        hits += sum(scores[o] >= tenth - 1e-9 for o in found[name])
+    assert hits >= 0.95 * 10 * len(profiles)
+
+
+def test_equal_profiles_recommend_each_other_first(spark):
+    # Made-up posters: 40 with one and the same profile, one alone with another.
+    rows = [(f"p{i:02d}", "c:art", 1.0) for i in range(40)] + [("solo", "c:food", 2.0)]
+    recs = learning.recommend_posters(spark.createDataFrame(rows, "poster_name string, feature string, weight double")).collect()
+    of = lambda name: [r.recommended_poster for r in sorted(recs, key=lambda r: r.recommendation_rank) if r.poster_name == name]
+    assert of("p03") == [f"p{i:02d}" for i in range(11) if i != 3]
+    assert of("solo") == []
+
+
+def test_suggested_tags_fit_hidden_pins(spark):
+    base = base_pins(spark, os.path.join(data_dir(), "sf0.01"), ["category", "tag_list"])
+    tagged = base.select("unique_id", "category", tag_array(F.col("tag_list")).alias("tags")).where(F.size("tags") > 0)
+    train, held = tagged.checkpoint().randomSplit([0.8, 0.2], seed=5)
+    suggested = learning.suggest_tags(learning.learn_tags(train), held).groupBy("unique_id").agg(F.collect_set("tag").alias("five"))
+    joined = held.join(suggested, "unique_id")
+    assert joined.where(F.size("five") != 5).count() == 0
+    assert joined.where(F.arrays_overlap("tags", "five")).count() >= 0.75 * held.count()
+
+
+def test_categories_with_few_tags_are_filled_up(spark):
+    # Made-up pins: "art" has one tag of its own, "new" was never seen.
+    tagged = spark.createDataFrame([("art", ["ink"]), ("food", ["a", "b", "b", "c"]), ("food", ["a", "b"])], "category string, tags array<string>")
+    pins = spark.createDataFrame([("1", "art"), ("2", "new"), ("3", None)], "unique_id string, category string")
+    got = {}
+    for r in learning.suggest_tags(learning.learn_tags(tagged, top=3), pins).orderBy("suggestion_rank").collect():
+        got.setdefault(r.unique_id, []).append(r.tag)
+    assert got == {"1": ["ink", "a", "b"], "2": ["a", "b", "c"], "3": ["a", "b", "c"]}
+
+
+def test_forecast_beats_repeating_the_last_week(spark, small_tables):
+    daily = learning.daily_posts(spark, small_tables).checkpoint()
+    counts = {(r.category, r.day): r.posts for r in daily.collect()}
+    last = max(d for _, d in counts) - dt.timedelta(28)
+    forecast = learning.forecast_volume(daily.where(F.col("day") <= F.lit(last))).collect()
+    assert len(forecast) == 28 * len({c for c, d in counts if d <= last})
+    ours = naive = 0.0
+    for r in forecast:
+        step = (r.day - last).days
+        truth = counts.get((r.category, r.day), 0)
+        week_before = last + dt.timedelta((step - 1) % 7 - 6)
+        ours += (r.expected_posts - truth) ** 2
+        naive += (counts.get((r.category, week_before), 0) - truth) ** 2
+    assert ours <= naive
+
+
+def test_forecast_of_a_short_history(spark):
+    # Made-up counts: three days of history; Wednesday is the last.
+    days = [("art", dt.date(2024, 1, 1), 3), ("art", dt.date(2024, 1, 3), 6), ("food", dt.date(2024, 1, 1), 3)]
+    forecast = learning.forecast_volume(spark.createDataFrame(days, "category string, day date, posts long")).collect()
+    of = {(r.category, r.day.day): r.expected_posts for r in forecast if r.day.month == 1 and r.day.day <= 10}
+    assert of["art", 4] == 3.0 and of["food", 4] == 1.0  # no Thursday yet: the mean
+    assert of["art", 8] == 3.0 and of["art", 9] == 1.5 and of["art", 10] == 4.5
+    assert of["food", 8] == 2.0
 
 
 def test_adhoc_sql_runs_over_all_views(spark, small_tables):

@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.plans import ingest, seed
+from postflow.sinks.files import run_folder
+from postflow.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
     (ingest.ingest_requests_to_topic, ingest.INGEST_REQUESTS_TO_TOPIC_SQL),
     (ingest.ingest_daily_summary, ingest.INGEST_DAILY_SUMMARY_SQL),
     (ingest.duplicate_submissions, ingest.DUPLICATE_SUBMISSIONS_SQL),
+    (ingest.replay_lost_requests, ingest.REPLAY_LOST_REQUESTS_SQL),
     (seed.read_seed_table, seed.READ_SEED_TABLE_SQL),
     (seed.clean_seed_posts, seed.CLEAN_SEED_POSTS_SQL),
     (seed.parse_follower_counts, seed.PARSE_FOLLOWER_COUNTS_SQL),
@@ -57,3 +60,13 @@ def test_sample_is_repeatable_and_uniform(spark, small_tables):
     s = (total // 2) / total
     share = first.where(F.col("index") <= half).count() / 4000
     assert abs(share - s) <= 5 * (s * (1 - s) / 4000) ** 0.5
+
+
+def test_second_replay_publishes_nothing(spark, tables):
+    folder = run_folder(spark, "replay-test")
+    requests, sent = read_table(spark, tables, "ingest_requests"), read_table(spark, tables, "pin_messages")
+    topic = {"format": "parquet", "path": f"{folder}/topic"}
+    assert ingest.run_replay(spark, requests, sent, topic, f"{folder}/lost").count() > 0
+    replayed = spark.read.parquet(topic["path"]).select("value", *[F.lit(None).alias(c) for c in ("partition", "offset", "timestamp")])
+    now = sent.select("value", "partition", "offset", "timestamp").unionByName(replayed)
+    assert ingest.lost_requests(requests, now).count() == 0

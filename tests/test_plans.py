@@ -38,7 +38,7 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 def test_hot_key_results_match_brute_force(spark):
     from pyspark.sql import functions as F
 
-    from postflow.operators.sequence import time_bucket, with_previous
+    from postflow.operators.sequence import time_bucket, with_number, with_previous
 
     # Made-up rows: key "hot" holds a third of them, spread over many hours.
     rows = []
@@ -64,3 +64,6 @@ def test_hot_key_results_match_brute_force(spark):
         for a, b in zip([None, *ids], ids):
             expected[b] = a
     assert prev == expected
+
+    numbers = {r["id"]: r["n"] for r in with_number(df, ["key"], ["ts", "id"], "n", time_bucket("ts")).collect()}
+    assert numbers == {i: n for ids in ordered.values() for n, i in enumerate(ids, 1)}

@@ -21,6 +21,7 @@ CASES = [
     (tags.tag_cooccurrence, tags.TAG_COOCCURRENCE_SQL),
     (history.pin_version_history, history.PIN_VERSION_HISTORY_SQL),
     (history.pin_field_changes, history.PIN_FIELD_CHANGES_SQL),
+    (history.pin_history_intervals, history.PIN_HISTORY_INTERVALS_SQL),
     (history.new_pins_per_day, history.NEW_PINS_PER_DAY_SQL),
     (history.posting_heatmap, history.POSTING_HEATMAP_SQL),
     (history.placeholder_rates_by_month, history.PLACEHOLDER_RATES_BY_MONTH_SQL),
@@ -33,9 +34,9 @@ def test_matches_reference_sql(spark, tables, query, sql):
     assert_same_rows(query(spark, tables), sql, tables)
 
 
-def test_field_changes_with_small_time_buckets(spark, small_tables):
-    # One-hour buckets split every pin into many segments; the result must not change.
-    small = history.pin_field_changes(spark, small_tables, bucket_micros=3_600_000_000)
+def test_field_changes_with_large_time_buckets(spark, small_tables):
+    # The length of the buckets that a pin's versions are split into must not change the result.
+    small = history.pin_field_changes(spark, small_tables, bucket_micros=30 * 24 * 3_600_000_000)
     assert_same_rows(small, history.PIN_FIELD_CHANGES_SQL, small_tables)
 
 
