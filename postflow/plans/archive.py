@@ -18,6 +18,7 @@ previous run stopped and reprocesses nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -111,15 +112,17 @@ def archive_quarantine(decoded: DataFrame) -> DataFrame:
     )
 
 
-def run_rebuild_snapshot(listing: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Replace the batch table at ``table_path`` with a snapshot of the archive ``listing``.
+def run_rebuild_snapshot(listing: DataFrame, table: str | Callable[[DataFrame], None], quarantine_path: str) -> None:
+    """Replace the batch table with a snapshot of the archive ``listing``.
 
-    Rerunning on the same archive writes the same rows. Invalid objects go to ``quarantine_path``.
+    ``table`` is a folder, or a function that replaces a table elsewhere with the rows it is given, for
+    example through ``overwrite_table``. Rerunning on the same archive writes the same rows. Invalid objects go to ``quarantine_path``.
     The decoded archive is persisted so both outputs come from one decoding pass.
     """
     decoded = decode_archive(listing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snapshot_from_decoded(decoded).write.mode("overwrite").parquet(table_path)
+        snapshot = snapshot_from_decoded(decoded)
+        table(snapshot) if callable(table) else snapshot.write.mode("overwrite").parquet(table)
         archive_quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
     finally:
         decoded.unpersist()

@@ -3,8 +3,7 @@
 Object stores and Parquet have no in-place update, so an upsert by key is written as a new
 version folder (``batch=<id>``) holding the changed keys, and readers take the latest version of
 each key. Writing a batch id again overwrites only that batch's folder, so a replayed micro-batch
-leaves the table unchanged. Compaction (rewriting the current view as one version) is an
-ordinary batch job over the same reader.
+leaves the table unchanged. ``compact_versions`` rewrites the current rows as one version.
 """
 
 from __future__ import annotations
@@ -28,3 +27,11 @@ def read_current(
     versions = spark.read.parquet(path)
     carried = list(columns) if columns is not None else [c for c in versions.columns if c != "batch"]
     return latest_by_key(versions.select(key, *carried, *[o for o in order if o not in carried]), key, order, carried)
+
+
+def compact_versions(spark: SparkSession, path: str, target: str, key: str, order: Sequence[str]) -> None:
+    """Write the current rows of the keyed table at ``path`` as the first version of a new one at ``target``.
+
+    The job that writes to ``path`` can then go on with ``target``, from the same checkpoint.
+    """
+    write_version(read_current(spark, path, key, order), target, "compacted")

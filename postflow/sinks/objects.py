@@ -3,29 +3,39 @@
 Spark's file writers pick their own file names, so a keyed object archive (one JSON document
 per pin at ``events/event-<unique_id>.json``) is written through a Python data source whose
 writer runs on the executors: every task writes the objects of its own rows, and a rewrite of the
-same key replaces the object. Only folders visible to all executors (a shared file system or a
-mounted bucket) can be used as the root.
+same key replaces the object. The root can be a folder that all executors share, or a folder in
+HDFS or an object store, reached through Arrow's file systems with the executors' own credentials.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 FORMAT = "postflow_objects"
 
 
-def local_path(uri: str) -> str:
-    """The file-system path of a ``file:`` URI or plain path; other schemes are refused."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a URI or plain path, and the path in it."""
+    if uri.startswith(("s3a:", "s3n:")):
+        uri = "s3" + uri[3:]
     if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        raise ValueError(f"object root must be a mounted path, not {uri}")
-    return uri
+        uri = "/" + uri[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def put_object(store: fs.FileSystem, path: str, body: str) -> None:
+    """Write ``body`` as the object ``path``, replacing what was there."""
+    local = isinstance(store, fs.LocalFileSystem)
+    # On disk a half-written file could be read; object stores show an object only when it is complete.
+    target = f"{path}.{os.getpid()}.partial" if local else path
+    with store.open_output_stream(target) as out:
+        out.write(body.encode("utf-8"))
+    if local:
+        store.move(target, path)
 
 
 class _Written(WriterCommitMessage):
@@ -35,19 +45,20 @@ class _Written(WriterCommitMessage):
 
 class _ObjectWriter(DataSourceWriter):
     def __init__(self, options):
-        self.root = local_path(options["path"])
+        self.root = options["path"]
         self.key = options.get("key", "object_key")
         self.body = options.get("body", "body")
 
     def write(self, rows):
-        count = 0
+        store, root = file_system(self.root)
+        count, made = 0, set()
         for row in rows:
-            target = os.path.join(self.root, row[self.key])
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            partial = f"{target}.{os.getpid()}.partial"
-            with open(partial, "w", encoding="utf-8") as handle:
-                handle.write(row[self.body])
-            os.replace(partial, target)
+            path = f"{root.rstrip('/')}/{row[self.key]}"
+            folder = path.rpartition("/")[0]
+            if folder not in made:
+                store.create_dir(folder, recursive=True)
+                made.add(folder)
+            put_object(store, path, row[self.body])
             count += 1
         return _Written(count)
 

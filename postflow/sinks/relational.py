@@ -2,10 +2,8 @@
 
 ``overwrite_table`` replaces a whole table through any Spark data source (Cassandra, JDBC,
 Parquet). ``append_jdbc`` appends rows with batched inserts from every task.
-``jdbc_batch_writer`` is a ``foreachBatch`` handler that tags rows with the micro-batch id and
-skips a batch id the table already holds, so a micro-batch delivered again after a restart does not
-add its rows twice (each task's insert is its own transaction, so a batch interrupted half-way must
-be cleared by its batch id before the restart).
+``jdbc_batch_writer`` makes a function that appends micro-batches and, when one is delivered again
+after a failure, adds only the rows that the table still lacks.
 """
 
 from __future__ import annotations
@@ -49,26 +47,29 @@ def append_jdbc(
     max_connections: int | None = None,
 ) -> None:
     """Append ``df`` to a relational table; ``max_connections`` caps concurrent writers."""
-    rows = df.coalesce(max_connections) if max_connections else df
+    rows = df.repartition(max_connections) if max_connections else df
     rows.write.format("jdbc").options(**append_options(url, table, properties, batch_size)).mode("append").save()
 
 
+def missing_rows(batch: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose (partition, offset) is not in ``present``."""
+    return batch.join(present, ["partition", "offset"], "left_anti").select(batch.columns)
+
+
 def jdbc_batch_writer(
     url: str, table: str, properties: Mapping[str, str] | None = None, batch_column: str = "batch_id"
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler appending each micro-batch once, tagged with its batch id."""
+    """A function (rows, batch id) that appends a micro-batch to ``table``, without rows it already holds.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    The table must exist and have, beside the columns of the rows, ``batch_column`` (a big integer).
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        probe = {"url": url, "query": f"SELECT count(*) AS n FROM {table} WHERE {batch_column} = {int(batch_id)}"}
-        probe.update(properties or {})
-        try:
-            present = spark.read.format("jdbc").options(**probe).load().first()["n"] > 0
-        except Exception as missing_table:
-            if "exist" not in str(missing_table).lower():
-                raise
-            present = False
-        if not present:
-            append_jdbc(batch.withColumn(batch_column, F.lit(batch_id).cast("bigint")), url, table, properties)
-
-    return handle
+        reader = spark.read.format("jdbc").options(url=url, dbtable=table, **dict(properties or {}))
+        written = reader.load().where(F.col(batch_column) == batch_id).select("partition", "offset")
+        # Fixed before the first insert, so that a repeated task does not see rows of this attempt.
+        rows = missing_rows(batch, written.checkpoint())
+        append_jdbc(rows.withColumn(batch_column, F.lit(batch_id).cast("bigint")), url, table, properties)
+
+    return write

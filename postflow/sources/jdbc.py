@@ -37,6 +37,11 @@ def range_read_options(
     return options
 
 
+def quoted(spark: SparkSession, url: str, column: str) -> str:
+    """``column`` quoted as the database behind ``url`` wants it; ``index`` is a reserved word in some."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -52,9 +57,10 @@ def read_jdbc_table(
     Without bounds, one small query reads ``min`` and ``max`` of the column first.
     """
     if lower is None or upper is None:
+        name = quoted(spark, url, column)
         bounds = (
             spark.read.format("jdbc")
-            .options(url=url, query=f"SELECT min({column}) AS lo, max({column}) AS hi FROM {table}", **dict(properties or {}))
+            .options(url=url, query=f"SELECT min({name}) AS lo, max({name}) AS hi FROM {table}", **dict(properties or {}))
             .load()
             .first()
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postflow.plans import archive as q
 from postflow.plans import topic
 from postflow.sinks.files import run_folder
-from postflow.sinks.objects import local_path
+from postflow.sinks.objects import file_system
 from postflow.sources.topic import file_topic
 from tests.conftest import assert_same_rows, duck
 
@@ -107,7 +107,7 @@ def test_append_archive_is_exactly_once_and_compacts_to_latest(spark, tables):
     q.run_append_archive(spark, source, f"{folder}/t", f"{folder}/cp", f"{folder}/rejects")
     again = q.read_append_archive(spark, f"{folder}/t")
     assert again.count() == n
-    assert any(d.startswith("arrival_date=") for d in os.listdir(local_path(f"{folder}/t/batch={0:012d}")))
+    assert any(d.startswith("arrival_date=") for d in os.listdir(file_system(f"{folder}/t/batch={0:012d}")[1]))
     from postflow.operators.latest import latest_by_key
 
     compacted = latest_by_key(again, "unique_id", ["event_time", "partition", "offset"]).select(
@@ -141,7 +141,7 @@ def test_export_writes_one_file_per_pin(spark, small_tables):
     folder = run_folder(spark, "export-test")
     docs = q.export_documents(q.messages(spark, small_tables))
     write_objects(docs, f"{folder}/objects", body="document")
-    files = os.listdir(local_path(f"{folder}/objects/events"))
+    files = os.listdir(file_system(f"{folder}/objects/events")[1])
     assert len(files) == docs.count()
 
 

@@ -14,8 +14,9 @@ from postflow.functions.keys import object_key
 from postflow.functions.wire import decode_wire, encode_wire
 from postflow.operators.cleaning import clean_pins, null_placeholders
 from postflow.schema import WIRE_FIELDS, WIRE_NAMES, WIRE_SCHEMA
+from postflow.sinks.objects import file_system
 from postflow.sinks.relational import CASSANDRA, overwrite_options
-from postflow.sources.jdbc import range_read_options
+from postflow.sources.jdbc import quoted, range_read_options
 
 FOLLOWER_CASES = [
     ("25k", 25000, 25000),
@@ -177,6 +178,17 @@ def test_jdbc_and_overwrite_options():
     assert overwrite_options("jdbc", {})["truncate"] == "true"
 
 
+def test_reserved_column_names_are_quoted(spark):
+    assert quoted(spark, "jdbc:mysql://db/pins", "index") == "`index`"
+    assert quoted(spark, "jdbc:postgresql://db/pins", "index") == '"index"'
+
+
+def test_object_stores_are_reached_by_their_uri():
+    store, path = file_system("s3a://bucket/pins?region=us-east-1")
+    assert store.type_name == "s3" and path == "bucket/pins"
+    assert file_system("file:/tmp/pins")[1] == file_system("/tmp/pins")[1] == "/tmp/pins"
+
+
 def test_json_objects_read_back(spark, small_tables):
     from postflow.plans.archive import export_documents
     from postflow.plans.common import messages
