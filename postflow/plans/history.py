@@ -110,12 +110,11 @@ def pin_history_intervals(spark: SparkSession, tables: str) -> DataFrame:
 
 def new_pins_per_day(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day: valid messages, pins seen for the first time, and distinct pins active."""
-    msgs = valid(spark, tables).select("unique_id", "timestamp").withColumn("day", utc_date(F.col("timestamp")))
-    daily = msgs.groupBy("day").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("unique_id").alias("active_pins")
-    )
-    first_days = msgs.groupBy("unique_id").agg(F.min("timestamp").alias("_first"))
-    new = first_days.groupBy(utc_date(F.col("_first")).alias("day")).agg(F.count(F.lit(1)).alias("new_pins"))
+    day = utc_date(F.col("timestamp")).alias("day")
+    active = valid(spark, tables).groupBy("unique_id", day).agg(F.count(F.lit(1)).alias("messages")).checkpoint()
+    daily = active.groupBy("day").agg(F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("active_pins"))
+    first_days = active.groupBy("unique_id").agg(F.min("day").alias("day"))
+    new = first_days.groupBy("day").agg(F.count(F.lit(1)).alias("new_pins"))
     return daily.join(new, "day", "left").select(
         "day", "messages", F.coalesce("new_pins", F.lit(0)).cast("bigint").alias("new_pins"), "active_pins"
     )

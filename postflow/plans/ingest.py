@@ -115,31 +115,24 @@ def ingest_daily_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day of receipt: requests, accepted, rejected, and repeats of an earlier body.
 
     A request is a repeat when a request with the same non-empty body came earlier by
-    (received_at, request_id). The first copy of each body is found with a grouped ``min`` --
-    combined before its shuffle, so a body posted very many times does not land in one task --
-    and joined back on the body.
+    (received_at, request_id). A day's repeats are its non-empty bodies less those seen for the first time.
     """
     requests = read_table(spark, tables, "ingest_requests")
-    decoded = decode_requests(requests).select(
-        "request_id", "received_at", "body", F.col("problem").isNull().alias("accepted")
-    )
-    nonempty = F.col("body").isNotNull() & (F.length("body") > 0)
-    firsts = (
-        requests.where(nonempty)
-        .groupBy("body")
-        .agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
-        .select("body", F.col("_first.request_id").alias("_first_id"))
-    )
-    flagged = decoded.join(firsts, "body", "left").withColumn(
-        "duplicate", F.col("_first_id").isNotNull() & (F.col("_first_id") != F.col("request_id"))
-    )
-    summary = flagged.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
+    filled = F.length("body") > 0
+    day = utc_date(F.col("received_at")).alias("day")
+    summary = decode_requests(requests).groupBy(day).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("accepted"), F.lit(1))).alias("accepted"),
-        F.count(F.when(F.col("duplicate"), F.lit(1))).alias("duplicates"),
+        F.count(F.when(F.col("problem").isNull(), F.lit(1))).alias("accepted"),
+        F.count(F.when(filled, F.lit(1))).alias("_filled"),
     )
-    return summary.select(
-        "day", "requests", "accepted", (F.col("requests") - F.col("accepted")).alias("rejected"), "duplicates"
+    first_seen = requests.where(filled).groupBy("body").agg(F.min("received_at").alias("received_at"))
+    firsts = first_seen.groupBy(day).agg(F.count(F.lit(1)).alias("_firsts"))
+    return summary.join(firsts, "day", "left").select(
+        "day",
+        "requests",
+        "accepted",
+        (F.col("requests") - F.col("accepted")).alias("rejected"),
+        (F.col("_filled") - F.coalesce("_firsts", F.lit(0))).alias("duplicates"),
     )
 
 
