@@ -30,12 +30,6 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
-def utc_day_start(ts: Column) -> Column:
-    """UTC midnight at the start of the day holding ``ts``, as a TIMESTAMP."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
-
-
 def utc_year(ts: Column) -> Column:
     return F.year(utc_date(ts))
 

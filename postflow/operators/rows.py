@@ -1,4 +1,4 @@
-"""Row positions, slices, previews and sampling with replacement.
+"""Row positions, slices and sampling with replacement.
 
 Positions are dense ranks of a unique ordering column, computed without sending all rows to one
 task: the input is range-partitioned on the ordering column and checkpointed (so every later use
@@ -8,7 +8,7 @@ sees the same ranges), each range numbers its own rows, and a prefix sum over th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its lower 33 bits
@@ -42,11 +42,6 @@ def slice_rows(df: DataFrame, order: str, offset: int, count: int = 1, alias: st
     return positioned.where((F.col(alias) >= offset) & (F.col(alias) < offset + count))
 
 
-def preview(df: DataFrame, order: Column | str, n: int = 500) -> DataFrame:
-    """The first ``n`` rows in a fixed order: a top-k that never sorts the whole input."""
-    return df.orderBy(order).limit(n)
-
-
 def sample_with_replacement(
     df: DataFrame, order: str, draws: int | None = None, seed: int = 100, alias: str = "draw"
 ) -> DataFrame:

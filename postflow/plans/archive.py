@@ -116,8 +116,9 @@ def run_rebuild_snapshot(listing: DataFrame, table: str | Callable[[DataFrame],
     """Replace the batch table with a snapshot of the archive ``listing``.
 
     ``table`` is a folder, or a function that replaces a table elsewhere with the rows it is given, for
-    example through ``overwrite_table``. Rerunning on the same archive writes the same rows. Invalid objects go to ``quarantine_path``.
-    The decoded archive is persisted so both outputs come from one decoding pass.
+    example through ``overwrite_table``. Rerunning on the same archive writes the same rows. Invalid
+    objects go to ``quarantine_path``. The decoded archive is persisted so both outputs come from one
+    decoding pass.
     """
     decoded = decode_archive(listing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -161,18 +162,30 @@ def topic_archive_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def object_unique_id() -> Column:
+    """The id of an archive object: from its body, else from its key."""
+    return F.coalesce(json_string_field(F.col("body"), "unique_id"), key_unique_id(F.col("object_key")))
+
+
+def unkeyed_objects(listing: DataFrame) -> DataFrame:
+    """Archive objects with an id in neither body nor key, for the reject table."""
+    identified = listing.select("object_key", "body", "last_modified", object_unique_id().alias("_uid"))
+    unkeyed = route_rows(identified, F.col("_uid").isNull(), ["object_key", "body", "last_modified"])
+    return unkeyed.withColumn("reason", F.lit("no readable unique_id"))
+
+
 def listing_archive_rows(listing: DataFrame) -> DataFrame:
-    """Archive rows for existing objects: the id from the body, else from the key."""
-    uid = F.coalesce(json_string_field(F.col("body"), "unique_id"), key_unique_id(F.col("object_key")))
-    rows = listing.select(
-        uid.alias("unique_id"),
+    """Archive rows for existing objects that have an id."""
+    identified = listing.select(
+        object_unique_id().alias("unique_id"),
         "body",
         F.lit(False).alias("from_topic"),
         F.col("last_modified").alias("written_at"),
         F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.col("object_key").alias("_old_key"),
-    ).where(F.col("unique_id").isNotNull())
+    )
+    rows = route_rows(identified, F.col("unique_id").isNotNull(), identified.columns)
     latest = latest_by_key(rows, "unique_id", ["written_at", "_old_key"])
     return latest.select(
         "unique_id",
@@ -222,7 +235,9 @@ def archive_topic_backlog(spark: SparkSession, tables: str) -> DataFrame:
     """Drain the whole topic into a copy of the archive and return the resulting archive."""
     folder = run_folder(spark, "archive")
     archive_path = f"{folder}/archive"
-    write_version(listing_archive_rows(archive_listing(spark, tables)), archive_path, "initial")
+    listing = archive_listing(spark, tables)
+    write_version(listing_archive_rows(listing), archive_path, "initial")
+    unkeyed_objects(listing).write.parquet(f"{folder}/rejected-objects")
     drain_topic_to_archive(spark, file_topic(tables), archive_path, f"{folder}/checkpoint", f"{folder}/rejects")
     return current_archive(spark, archive_path).select("unique_id", "object_key", "body", "from_topic")
 

@@ -184,3 +184,11 @@ def test_appends_after_compaction_replace_compacted_records(spark):
     both = q.read_append_archive(spark, f"{folder}/compacted", f"{folder}/second")
     q.compact_append_archive(both, f"{folder}/again")
     assert latest("again") == ({"a": a % 3, "b": b % 1}, 2)
+
+
+def test_objects_without_an_id_are_rejected(spark):
+    # Made-up objects: an id in the body, one in the key only, and none.
+    rows = [("x", '{"unique_id":"a"}'), ("events/event-b.json", "broken"), ("events/other", "[]"), ("y", None)]
+    listing = spark.createDataFrame(rows, "object_key string, body string").withColumn("last_modified", F.current_timestamp())
+    assert {r.unique_id for r in q.listing_archive_rows(listing).collect()} == {"a", "b"}
+    assert {r.object_key for r in q.unkeyed_objects(listing).collect()} == {"events/other", "y"}
