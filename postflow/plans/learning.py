@@ -8,6 +8,7 @@ their pins share, learned as weighted feature profiles per poster.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -120,12 +121,13 @@ def similar_profiles(profiles: DataFrame, orders: int, near: int) -> DataFrame:
     return own.join(others, "_block").where(F.col("profile") != F.col("other")).select("profile", "other").distinct()
 
 
-def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, near: int = 32) -> DataFrame:
+def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, reach: float = 6) -> DataFrame:
     """Recommend to every poster the ``top`` profiles most similar to theirs, ties by name.
 
     Similarity is the exact cosine of the weighted profiles, among candidates found by
-    ``similar_profiles``. Posters with equal profiles are compared as one. More ``orders`` and a larger
-    ``near`` find more of the true nearest, at a cost in proportion.
+    ``similar_profiles``. Posters with equal profiles are compared as one. The more profiles there are, the
+    denser they lie, so the places looked at grow with the cube root of their number, times ``reach``.
+    More ``orders`` and a larger ``reach`` find more of the true nearest, at a cost in proportion.
     """
     groups = profile_groups(features).checkpoint()
     by_name = Window.partitionBy("profile").orderBy("poster_name")
@@ -135,7 +137,8 @@ def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, near
     vectors = features.join(firsts, "poster_name").select(
         "profile", "feature", (F.col("weight") / F.col("norm")).alias("w")
     )
-    pairs = similar_profiles(firsts, orders, near)
+    near = math.ceil(reach * firsts.count() ** (1 / 3))
+    pairs = similar_profiles(firsts, orders, max(near, 1))
     others = vectors.select(F.col("profile").alias("other"), "feature", F.col("w").alias("other_w"))
     scored = (
         pairs.join(vectors, "profile")
