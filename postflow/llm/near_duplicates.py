@@ -114,10 +114,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """Keep one row of every near-duplicate group, with all its columns.
 
-    Rows are told apart by their place in the input, so NULL and repeated ids need no care; ``docs``
-    must be read from stored data, whose row places do not change between scans.
+    Rows are told apart by their place in the input, so NULL and repeated ids need no care. They are
+    stored with it first: another scan of the same files can split them differently.
     """
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
     groups = near_duplicate_groups(placed, "_place", text, shingle, max_bits)
     kept = groups.where(F.col("_place") == F.col("component_id")).select("_place")
     return placed.join(kept, "_place", "left_semi").drop("_place")

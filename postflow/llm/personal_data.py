@@ -195,8 +195,11 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind; ``docs`` must be stored data."""
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    """``docs`` with personal data in ``text`` replaced by its kind.
+
+    Rows are stored with their place first, so that spans meet their own text whatever the splits.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
     spans = find_personal_data(placed, text, ("_place",)).where(F.size("spans") > 0).select("_place", F.col("spans").alias("_spans"))
     return (
         placed.join(spans, "_place", "left")

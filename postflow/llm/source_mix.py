@@ -69,7 +69,8 @@ def mix_plan(
     ``source_size``, ``target`` and ``taken``, all sizes in words. ``quality`` holds positive
     weights (``doc_id``, ``weight``) that make a document likelier to be sampled; documents without
     one count as 1, several are averaged. Documents without words are never
-    taken; documents without a source form one source. ``docs`` must be stored data.
+    taken; documents without a source form one source. To find rows again by ``place``, checkpoint
+    ``docs`` first: files can be split differently by the next scan.
     """
     place = F.monotonically_increasing_id()
     # A uniform number in (0, 1); its exponential key -ln(u) / rate, brought back to 0..1 in the same order.
@@ -125,6 +126,7 @@ def first_words(text: Column, words: Column) -> Column:
 
 def mixed(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated once per epoch; the last one sampled may be cut."""
+    docs = docs.checkpoint()
     plan = mix_plan(docs, text=text, **options).where("taken > 0").select("place", "size", "taken")
     copies = plan.withColumn("_left", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
     wanted = copies.select(F.col("place").alias("_place"), F.least("size", F.col("taken") - F.col("_left") * F.col("size")).alias("_words"), F.col("size").alias("_size"))

@@ -75,3 +75,28 @@ def test_vectors_and_addresses_without_use(spark):
     pages = spark.createDataFrame([(u, "extra") for u in urls], "url string, rule string")
     assert {r.url: r.rule for r in url_rules.judge_urls(pages, rules).collect()} == dict(zip(urls, [None, None, None, "a.b/", "x.a.b/p", "a.b/", None, None]))
     assert url_rules.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(urls)
+
+
+def test_rows_keep_their_identity_when_files_are_split_anew(spark, tmp_path):
+    # Made-up documents: every other one is a copy of the one before, and each has an address of its own.
+    texts = [" ".join(f"w{i // 2 * 1000 + j}" for j in range(30)) + f" u{i // 2}@example.org" for i in range(400)]
+    rows = [(i, t, f"s{i % 3}") for i, t in enumerate(texts)]
+    path = f"{tmp_path}/documents.parquet"
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(16).write.parquet(path)
+    docs = spark.read.parquet(path)
+    results = {
+        "kept": near_duplicates.drop_near_duplicates(docs),
+        "masked": personal_data.mask_personal_data(docs),
+        "mixed": source_mix.mixed(docs, total_share=1.0, weights=(1,), most=1),
+        "prints": queries.document_fingerprints(spark, str(tmp_path)),
+    }
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = {name: df.collect() for name, df in results.items()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.text for r in got["kept"]) == sorted(set(texts))
+    assert {r.doc_id: r.text for r in got["masked"]} == {i: t.rsplit(" ", 1)[0] + " <email>" for i, t in enumerate(texts)}
+    assert sorted((r.doc_id, r.text) for r in got["mixed"]) == list(enumerate(texts))
+    assert len(got["prints"]) == len(texts) and all(r.near_next == 1 for r in got["prints"] if r.doc_id % 2 == 0)
