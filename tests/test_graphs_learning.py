@@ -103,6 +103,19 @@ def test_near_duplicates_are_verified_copies(spark):
     assert {i for link in links for i in link} == {"a", "b", "c"}
 
 
+def test_near_copies_within_a_template_family_are_linked(spark):
+    # Made-up texts: 300 pairs at similarity 0.83, all from one template and 0.69 alike across pairs.
+    common = [f"t{i}" for i in range(82)]
+    texts = {}
+    for i in range(300):
+        own = [f"p{i}x{j}" for j in range(9)]
+        for side in "ab":
+            texts[f"{i:03}{side}"] = " ".join([*common, *own, *[f"q{i}{side}{j}" for j in range(9)]])
+    pins = spark.createDataFrame(list(texts.items()), "unique_id string, text string")
+    links = {(r.a, r.b) for r in graphs.near_copy_links(pins).collect()}
+    assert links == {(f"{i:03}a", f"{i:03}b") for i in range(300)}
+
+
 def test_reported_near_duplicates_are_alike(spark, small_tables):
     grams = lambda t: {tuple(w[i : i + 3]) for w in [re.findall(r"[^\W_]+", t.lower())] for i in range(max(1, len(w) - 2))}
     base = base_pins(spark, small_tables, ["title", "description", "tag_list"]).collect()
