@@ -2,8 +2,8 @@
 
 Emails, IP addresses, payment cards and phone numbers have a shape that can be stated. Others, such
 as access tokens or customer numbers, are recognised by the words before them. Candidates are all
-tokens that hold a digit; those with a known shape are the seeds. Every candidate and the wording
-before it (its *pattern*) is an edge of a graph. Patterns are scored by the share of their distinct
+tokens that hold a digit. What has a known shape is a seed, however it is written. Every candidate or
+seed and the wording before it (its *pattern*) is an edge of a graph. Patterns are scored by the share of their distinct
 candidates that are trusted, candidates by their best pattern, and again for a few rounds; what
 stands behind a well-supported pattern is an identifier, whatever its own shape.
 
@@ -97,10 +97,10 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _candidates(text: Column) -> Column:
-    """Candidate tokens with the wording before each: (value, start, end, pattern)."""
+def _with_pattern(text: Column, spans: Column) -> Column:
+    """Spans of ``text`` with the wording before each as ``pattern``."""
     return F.transform(
-        matches(text, _CANDIDATE),
+        spans,
         lambda s: s.withField(
             "pattern",
             F.lower(
@@ -149,8 +149,16 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     body = F.coalesce(F.col(text), F.lit(""))
     spans = base_spans(body)
     tagged = [_tagged(spans[kind], kind) for kind in KINDS]
+    valued = F.transform("base", lambda b: F.struct(F.substring("_body", b["start"] + 1, b["end"] - b["start"]).alias("value"), b["start"].alias("start")))
     scanned = (
-        docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.concat(*tagged).alias("base"), _candidates(body).alias("_found"))
+        docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.concat(*tagged).alias("base"), body.alias("_body"))
+        .select(
+            *keep,
+            "_row",
+            "base",
+            _with_pattern(F.col("_body"), matches(F.col("_body"), _CANDIDATE)).alias("_found"),
+            _with_pattern(F.col("_body"), valued).alias("_seeds"),
+        )
         .checkpoint()
     )
     found = (
@@ -160,7 +168,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
         .withColumn("secret", F.regexp_like("value", F.lit(_SECRET_SHAPE)))
         .withColumn("seed", F.col("secret") | F.regexp_like("value", F.lit(_SEED_SHAPES)))
     )
-    behind = found.join(trusted_patterns(found), "pattern", "left")
+    seeds = scanned.select(F.explode("_seeds").alias("c")).select("c.value", "c.pattern", F.lit(True).alias("seed"))
+    behind = found.join(trusted_patterns(found.select("value", "pattern", "seed").unionAll(seeds)), "pattern", "left")
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
     more = (
         behind.where((F.col("secret") | F.col("trust").isNotNull()) & ~overlaps)

@@ -137,6 +137,14 @@ def test_odd_texts_give_the_spans_of_the_plain_patterns(spark):
         assert {k: [(s.start, s.end) for s in row[k]] for k in want} == want
 
 
+def test_spaced_phones_teach_the_wording_before_them(spark):
+    # Made-up numbers: most are international and written with spaces, one is not.
+    texts = [f"call tel +49 30 12345{i:02}" for i in range(20)] + ["call tel 0301234567", "page 0301234567"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in queries.personal_data.mask_personal_data(df).collect()}
+    assert masked[0] == "call tel <phone>" and masked[20] == "call tel <identifier>"
+
+
 def test_page_rules(spark, folder):
     def judge(url):
         host, path = "", ""
