@@ -31,7 +31,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Sample the sources to their target weights; documents can repeat, and one per source is cut."""
+    """Sample the sources to their target weights; documents can repeat, and are taken whole."""
     quality = queries.quality_weights(read_table(spark, tables, "labels"))
     return with_length(source_mix.mixed(docs, weights=(5, 2, 1), total_share=1.5, most=2, quality=quality))
 

@@ -3,8 +3,8 @@
 Every source gets a share of the mix. A source whose target exceeds its size is taken whole as often
 as fits (complete epochs); the rest is sampled: each document draws an exponential key whose rate is
 its quality weight (Efraimidis and Spirakis), documents are taken in key order, and the running sum
-of their sizes stops at the source's budget. The document at that point is cut there, so that every
-source meets its target to the word.
+of their sizes stops at the source's budget. The plan counts the document at that point up to there, so
+that every source meets its target to the word; the mix itself takes documents whole.
 
 Keys come from a hash of the document, so reruns agree. The running sum is taken over slices of the
 key range: a source of any size is spread over ``slices`` tasks' worth of windows.
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
@@ -116,23 +115,13 @@ def mix_plan(
     )
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The start of ``text`` up to its ``words``-th word."""
-    lead = F.regexp_like(text, F.lit("^" + _SPACE)).cast("int")
-    pieces = F.split(text, _SPACE, words + lead + 1)
-    rest = F.when(F.size(pieces) > words + lead, F.length(F.get(pieces, words + lead))).otherwise(0)
-    return F.rtrim(F.substring(text, F.lit(1), F.length(text) - rest))
-
-
 def mixed(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated once per epoch; the last one sampled may be cut."""
+    """The mix itself: rows of ``docs``, repeated once per epoch, always with their whole text.
+
+    The document at a source's budget is taken or left out, whichever ends nearer to the target.
+    """
     docs = docs.checkpoint()
-    plan = mix_plan(docs, text=text, **options).where("taken > 0").select("place", "size", "taken")
-    copies = plan.withColumn("_left", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
-    wanted = copies.select(F.col("place").alias("_place"), F.least("size", F.col("taken") - F.col("_left") * F.col("size")).alias("_words"), F.col("size").alias("_size"))
-    placed = docs.withColumn("_place", F.monotonically_increasing_id())
-    return (
-        placed.join(wanted, "_place")
-        .withColumn(text, F.when(F.col("_words") < F.col("_size"), first_words(F.col(text), F.col("_words").cast("int"))).otherwise(F.col(text)))
-        .drop("_place", "_words", "_size")
-    )
+    plan = mix_plan(docs, text=text, **options).where("taken > 0")
+    copies = plan.select(F.col("place").alias("_place"), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("_copies"))
+    wanted = copies.where("_copies > 0").select("_place", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return docs.withColumn("_place", F.monotonically_increasing_id()).join(wanted, "_place").drop("_place", "_copy")

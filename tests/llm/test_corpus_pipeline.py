@@ -100,3 +100,11 @@ def test_rows_keep_their_identity_when_files_are_split_anew(spark, tmp_path):
     assert {r.doc_id: r.text for r in got["masked"]} == {i: t.rsplit(" ", 1)[0] + " <email>" for i, t in enumerate(texts)}
     assert sorted((r.doc_id, r.text) for r in got["mixed"]) == list(enumerate(texts))
     assert len(got["prints"]) == len(texts) and all(r.near_next == 1 for r in got["prints"] if r.doc_id % 2 == 0)
+
+
+def test_mix_takes_documents_whole(spark):
+    # Made-up documents of 100 words; the target is two and a half of them.
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(5)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = [r.text for r in source_mix.mixed(docs, weights=(1,), total_share=0.5, most=1).collect()]
+    assert len(got) in (2, 3) and set(got) <= set(texts)
