@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import language, license_scan, minhash, near_duplicates, nearest, packing, personal_data, source_mix, toxicity, url_rules
+from postflow.llm import (
+    centroids,
+    language,
+    license_scan,
+    minhash,
+    near_duplicates,
+    nearest,
+    packing,
+    personal_data,
+    secret_scan,
+    source_mix,
+    toxicity,
+    url_rules,
+)
 from postflow.operators.sequence import with_previous
 from postflow.sources.tables import read_table
 
@@ -149,3 +163,25 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def secret_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of those of fixed shape, and all spans."""
+    found = read_table(spark, tables, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("spans"))
+    base = F.filter("spans", lambda s: s["kind"] != secret_scan.NAMED)
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
+    digest = F.sha2(personal_data.joined(base).cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), personal_data.joined(F.col("spans")).alias("spans"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Forty clusters of the vectors with 64 components, with their inertia and a digest of each centroid."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = centroids.cluster_vectors(read_table(spark, tables, "embeddings"), "embedding", order, clusters=40, rounds=5, size=64)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(found.centroids)]
+    rows = found.rows.checkpoint()
+    spread = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    # One row per cluster.
+    named = spread.crossJoin(F.broadcast(total)).join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    return rows.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
