@@ -3,9 +3,9 @@
 Near words differ by one inserted, deleted or replaced letter. They are found by walking tries that
 are tables. An edit lies in one short stretch of a word, and the rest agrees; so every word is cut into
 stretches, and the stretches of all words with the same surroundings form one trie. Each word walks the
-tries of its own stretches as a set of states (word, position, node, edits): a letter that agrees moves a state along an
-edge, any other edge and a skipped letter cost the single edit allowed. All states move one level by one
-join with the table of nodes. A state that ends, with its edit spent, where another word ends, is a neighbour.
+tries of its own stretches as a set of states (word, position, node, edits): a letter that agrees moves a
+state along an edge, any other edge costs the single edit allowed. All states move one level by one join
+with the table of nodes. A state that ends, with its edit spent, where another word ends, is a neighbour.
 
 A stretch has few letters, so the number of levels does not grow with the words' length, and as its
 surroundings are given, few words meet in a trie. Work grows with the number of words, not of pairs.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _RUN = re.compile(r"[A-Za-zÀ-ÿ]+")
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 _DISTINCT = 500_000
-_STRETCH = 8
+_STRETCH = 4
 _MOST_STRETCHES = 1024
 
 
@@ -67,75 +67,71 @@ def _stretches(size: Column) -> Column:
 
 
 def _placed(words: DataFrame, stretches: Column) -> DataFrame:
-    """Every word with each of ``stretches``: ``word``, ``n``, ``around`` (a hash of the rest), ``letters``."""
-    size = F.length("word")
-    return (
-        words.select("word", "n", F.explode(F.array_distinct(stretches)).alias("s"))
-        .where(F.col("s.before") + F.col("s.behind") <= size)
-        .select(
-            "word",
-            "n",
-            F.xxhash64(F.substring("word", F.lit(1), F.col("s.before")), F.substring("word", size - F.col("s.behind") + 1, F.col("s.behind"))).alias("around"),
-            F.substring("word", F.col("s.before") + 1, size - F.col("s.before") - F.col("s.behind")).alias("letters"),
-        )
-    )
+    """Every word with each of ``stretches``: ``word``, ``before``, ``behind``, ``around`` (a hash of the rest), ``letters``."""
+    size, before, behind = F.length("word"), F.col("before"), F.col("behind")
+    rest = F.xxhash64(F.substring("word", F.lit(1), before), F.substring("word", size - behind + 1, behind))
+    placed = words.select("word", F.explode(F.array_distinct(stretches)).alias("s")).select("word", "s.*").where(before + behind <= size)
+    return placed.select("word", before, behind, rest.alias("around"), F.substring("word", before + 1, size - before - behind).alias("letters"))
 
 
-def _trie_nodes(placed: DataFrame) -> DataFrame:
-    """The tries of all stretches: ``node``, its ``edges`` (letter, child), and the word that ends there as (n, word)."""
-    size = F.length("letters")
-    node = lambda depth: F.xxhash64("around", F.substring("letters", F.lit(1), depth))
-    steps = placed.select("word", "n", "around", "letters", F.explode(F.sequence(F.lit(0), size)).alias("depth")).select(
-        node(F.col("depth")).alias("node"),
-        F.when(F.col("depth") < size, F.struct(F.substring("letters", F.col("depth") + 1, F.lit(1)).alias("letter"), node(F.col("depth") + 1).alias("child"))).alias("edge"),
-        F.when(F.col("depth") == size, F.struct("n", "word")).alias("end"),
-    )
-    # A node has no more edges than the alphabet has letters.
-    return steps.groupBy("node").agg(F.collect_set("edge").alias("edges"), F.max("end").alias("end"))
+def _tries(placed: DataFrame) -> DataFrame:
+    """The tries of all stretches, one row per node: ``around``, ``path`` from the root, and ``edges``.
+
+    An edge is its letter and the one that may follow it; a letter alone says that a word can end behind it.
+    """
+    steps = placed.select("around", "letters", F.explode(F.sequence(F.lit(0), F.greatest(F.length("letters") - 1, F.lit(0)))).alias("depth"))
+    edge = F.substring("letters", F.col("depth") + 1, F.lit(2))
+    # A node has no more edges than the alphabet has pairs of letters.
+    return steps.groupBy("around", F.substring("letters", F.lit(1), F.col("depth")).alias("path")).agg(F.collect_set(edge).alias("edges"))
 
 
 def _moves() -> Column:
-    """Where a state gets from its node: (position, node, edits) by every edge that it may take."""
-    letter = F.substring("letters", F.col("position") + 1, F.lit(1))
+    """Where a state gets from its node, as (position, path, edits); only moves that can go on, or end, are made."""
+    letter, ahead = (F.substring("letters", F.col("position") + i, F.lit(1)) for i in (1, 2))
     fresh, more = F.col("edits") == 0, F.col("position") < F.length("letters")
-    state = lambda position, node, edits: F.struct(position.alias("position"), node.alias("node"), edits.cast("int").alias("edits"))
-    none = F.array().cast("array<struct<position:int,node:bigint,edits:int>>")
-    other = F.filter("edges", lambda e: e["letter"] != letter)
-    return F.concat(
-        F.transform(F.filter("edges", lambda e: e["letter"] == letter), lambda e: state(F.col("position") + 1, e["child"], F.col("edits"))),
-        F.when(fresh, F.transform(other, lambda e: state(F.col("position"), e["child"], F.lit(1)))).otherwise(none),
-        F.when(fresh & more, F.transform(other, lambda e: state(F.col("position") + 1, e["child"], F.lit(1)))).otherwise(none),
-        F.when(fresh & more, F.array(state(F.col("position") + 1, F.col("node"), F.lit(1)))).otherwise(none),
+    first, second = (lambda e: F.substring(e, 1, 1)), (lambda e: F.substring(e, 2, 1))
+
+    def along(edges: Column, steps: int) -> Column:
+        return F.transform(edges, lambda e: F.struct((F.col("position") + steps).alias("position"), F.concat("path", first(e)).alias("path"), F.lit(1).alias("edits")))
+
+    same = F.array(F.struct((F.col("position") + 1).alias("position"), F.concat("path", letter).alias("path"), F.lit(0).alias("edits")))
+    none = F.array().cast("array<struct<position:int,path:string,edits:int>>")
+    return F.when(~fresh, along(F.filter("edges", lambda e: e == F.concat(letter, ahead)), 1)).otherwise(
+        F.concat(
+            F.when(more, same).otherwise(none),
+            F.when(more, along(F.filter("edges", lambda e: (first(e) > letter) & (second(e) == ahead)), 1)).otherwise(none),
+            along(F.filter("edges", lambda e: (first(e) != letter) & (second(e) == letter)), 0),
+        )
     )
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs of distinct words one edit apart, in both directions: ``word``, ``near`` as (n, word).
+    """All pairs of distinct words one edit apart, in both directions: ``word``, ``near``.
 
-    ``words`` holds distinct words and their counts (``word``, ``n``).
+    ``words`` holds distinct words (``word``). Being near is mutual, so the search only inserts letters and
+    replaces them by later ones.
     """
     size = F.length("word")
-    every = F.concat(_stretches(F.greatest(size - 1, F.lit(1))), _stretches(size), _stretches(size + 1))
-    placed = _placed(words, every)
+    placed = _placed(words, F.concat(_stretches(F.greatest(size - 1, F.lit(1))), _stretches(size)))
     shared = placed.groupBy("around").agg(F.min("word").alias("_low"), F.max("word").alias("_high")).where("_low != _high").select("around").checkpoint()
-    nodes = _trie_nodes(placed.join(shared, "around")).checkpoint()
-    states = (
-        _placed(words, _stretches(size))
-        .join(shared, "around")
-        .select("word", "letters", F.lit(0).alias("position"), F.xxhash64("around", F.lit("")).alias("node"), F.lit(0).alias("edits"))
-    )
+    nodes = _tries(placed.join(shared, "around")).checkpoint()
+    start = {"position": F.lit(0), "path": F.lit(""), "edits": F.lit(0)}
+    states = _placed(words, _stretches(size)).join(shared, "around").withColumns(start)
+    own = ["word", "before", "behind", "around", "letters"]
     found = []
     while True:
-        met = states.join(nodes, "node").select("word", "letters", "position", "edits", "end", F.explode_outer(_moves()).alias("move")).checkpoint()
-        arrived = (F.col("edits") == 1) & (F.col("position") == F.length("letters")) & F.col("end").isNotNull()
-        found.append(met.where(arrived).select("word", F.col("end").alias("near")))
-        states = met.where("move is not null").select("word", "letters", "move.*")
+        met = states.join(nodes, ["around", "path"]).select(*own, F.explode(_moves()).alias("move")).select(*own, "move.*").checkpoint()
+        ended = (F.col("edits") == 1) & (F.col("position") == F.length("letters"))
+        near = F.concat(F.substring("word", F.lit(1), F.col("before")), "path", F.substring("word", size - F.col("behind") + 1, F.col("behind")))
+        found.append(met.where(ended).select("word", near.alias("near")))
+        states = met.where(~ended)
         if states.isEmpty():
             break
-    near = found[0]
+    pairs = found[0]
     for more in found[1:]:
-        near = near.unionAll(more)
-    return near.distinct().where(F.levenshtein("word", "near.word", 1) == 1)
+        pairs = pairs.unionAll(more)
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return pairs.distinct().where(F.levenshtein("word", "near", 1) == 1).select(F.inline(both))
 
 
 def spelling_forms(words: DataFrame, times: int = 5) -> DataFrame:
@@ -146,7 +142,8 @@ def spelling_forms(words: DataFrame, times: int = 5) -> DataFrame:
     follows the forms to the last, and is the word itself if it has none. ``n_near`` counts near words.
     """
     words = words.select("word", "n").checkpoint()
-    best = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near.n")).alias("less"), F.col("near.word").alias("form"))).alias("best"))
+    pairs = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("_n")), "near")
+    best = pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
     joined = words.join(best, "word", "left").withColumn("usual", -F.col("best.less") >= F.greatest(times * F.col("n"), F.col("n") + 1))
     forms = joined.select(
         "word",

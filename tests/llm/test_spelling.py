@@ -36,7 +36,7 @@ def test_all_near_words_are_found(spark, letters, longest, number):
     words = made_up_words(letters, longest, number, seed=longest)
     want = {(w, v) for w in words for v in edited(w, letters) if v in words}
     df = spark.createDataFrame(list(words.items()), "word string, n long")
-    got = [(r.word, r.near.word) for r in near_words(df).collect()]
+    got = [(r.word, r.near) for r in near_words(df).collect()]
     assert set(got) == want and len(got) == len(want)
 
 
