@@ -47,11 +47,14 @@ def field_value(text: Column, name: str, node: Column, kind: Column, spark_type:
     """Coerce one variant field to its wire type; NULL when the JSON type is not acceptable.
 
     A fraction in a string field is taken from ``text`` as it was written; integers need no such care.
+    An extra object may hold a field of the same name, so the number written there must have the field's value.
     """
     as_text = F.try_variant_get(node, "$", "string")
     if spark_type == "string":
-        written = F.regexp_extract(text, rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)', 1)
-        return F.when((kind == "STRING") | (kind == "BIGINT"), as_text).when(_is_number(kind), F.coalesce(F.nullif(written, F.lit("")), as_text))
+        written = F.regexp_extract_all(text, F.lit(rf'"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+        value = F.try_variant_get(node, "$", "double")
+        same = F.get(F.filter(written, lambda w: w.try_cast("double") == value), F.lit(0))
+        return F.when((kind == "STRING") | (kind == "BIGINT"), as_text).when(_is_number(kind), F.coalesce(same, as_text))
     return F.when(kind == "BIGINT", F.try_variant_get(node, "$", spark_type)).when(
         (kind == "STRING") & as_text.rlike(_DIGITS), as_text.try_cast(spark_type)
     )

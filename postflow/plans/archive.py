@@ -143,8 +143,12 @@ def preview_pins(spark: SparkSession, tables: str, n: int = 500) -> DataFrame:
 
 
 def pretty_object(text: Column) -> Column:
-    """Re-indent the JSON object in ``text`` (one line per top-level field), keeping its value."""
-    return F.to_json(F.from_json(text, "map<string, variant>"), {"pretty": "true"})
+    """Re-indent the JSON object in ``text`` (one line per top-level field), keeping its value.
+
+    Numbers of over 38 digits would be rounded, so a text with so many digits in a row stays as it is.
+    """
+    indented = F.to_json(F.from_json(text, "map<string, variant>"), {"pretty": "true"})
+    return F.when(text.rlike("[0-9.]{39}"), text).otherwise(indented)
 
 
 def topic_archive_rows(batch: DataFrame) -> DataFrame:

@@ -244,3 +244,18 @@ def test_follower_counts_take_nothing_behind_them(spark):
 
     df = spark.createDataFrame([("25k\n",), ("25k",)], "t string")
     assert [r[0] for r in df.select(parse_exact(df.t)).collect()] == [None, 25000]
+
+
+def test_numbers_are_read_from_the_record_itself(spark):
+    from postflow.plans.archive import pretty_object
+
+    fields = {n: '"x"' for n in WIRE_NAMES} | {"index": "1", "downloaded": "0", "title": "2.50", "follower_count": "1e3"}
+    text = '{"extra":{"title":1.5,"follower_count":7.0},' + ",".join(f'"{n}":{v}' for n, v in fields.items()) + "}"
+    row = decode_wire(spark.createDataFrame([(text,)], "t string"), "t").first()
+    assert (row.title, row.follower_count, row.problem) == ("2.50", "1e3", None)
+
+    digits = "123456789012345678901234567890123456789012"
+    rows = spark.createDataFrame([(f'{{"a": {digits}}}',), ('{"a": 12345678901234567890.5}',)], "t string")
+    big, small = [r[0] for r in rows.select(pretty_object(rows.t)).collect()]
+    assert json.loads(big) == {"a": int(digits)}
+    assert "12345678901234567890.5" in small and "\n" in small
