@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators.latest import latest_by_key
 
@@ -20,6 +22,20 @@ def write_version(rows: DataFrame, path: str, batch: str) -> None:
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch}")
 
 
+def read_earlier(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all numbered versions at ``path``, or of those below ``before``; none if there is no version yet.
+
+    A micro-batch that is repeated sees what it saw the first time, without its own earlier attempt.
+    """
+    try:
+        rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
 def read_current(
     spark: SparkSession, path: str, key: str, order: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:

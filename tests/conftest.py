@@ -20,6 +20,7 @@ TABLES = (
     "seed_posts",
     "poster_accounts",
     "category_catalog",
+    "repin_messages",
 )
 
 
