@@ -1,4 +1,4 @@
-"""Row positions, slices and sampling with replacement.
+"""Row positions and sampling with replacement.
 
 Positions are dense ranks of a unique ordering column, computed without sending all rows to one
 task: the input is range-partitioned on the ordering column and checkpointed (so every later use
@@ -33,15 +33,6 @@ def with_position(df: DataFrame, order: str, alias: str = "position", parts: int
     )
 
 
-def slice_rows(df: DataFrame, order: str, offset: int, count: int = 1, alias: str = "position") -> DataFrame:
-    """Rows at positions ``offset`` to ``offset + count - 1`` of ``df`` ordered by ``order``.
-
-    Positions past the end give no rows.
-    """
-    positioned = with_position(df, order, alias)
-    return positioned.where((F.col(alias) >= offset) & (F.col(alias) < offset + count))
-
-
 def sample_with_replacement(
     df: DataFrame, order: str, draws: int | None = None, seed: int = 100, alias: str = "draw"
 ) -> DataFrame:

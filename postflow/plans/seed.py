@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from postflow.functions.followers import parse_follower_count
 from postflow.operators.cleaning import clean_pins
-from postflow.operators.rows import sample_with_replacement, slice_rows
+from postflow.operators.ranges import key_ranges, rows_at
+from postflow.operators.rows import sample_with_replacement
 from postflow.plans.common import valid
 from postflow.plans.common_sql import VALID_MESSAGES_CTE
 from postflow.schema import WIRE_NAMES
@@ -64,7 +65,14 @@ def parse_follower_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def slice_seed_rows(spark: SparkSession, tables: str, offset: int = 11000, count: int = 1) -> DataFrame:
     """Seed rows at positions ``offset`` .. ``offset + count - 1`` in index order."""
-    return slice_rows(seed_table(spark, tables), "index", offset, count).select("position", *SEED_COLUMNS)
+    seed = seed_table(spark, tables)
+    return rows_at(seed, "index", key_ranges(seed, "index"), offset, count)
+
+
+def seed_read_ranges(spark: SparkSession, tables: str, ranges: int = 64) -> DataFrame:
+    """The seed table cut by index into ranges of similar row counts, for parallel reads and access by position."""
+    found = key_ranges(seed_table(spark, tables), "index", ranges)
+    return found.select("range_id", F.col("lower").alias("lower_index"), F.col("upper").alias("upper_index"), "row_count", "first_position")
 
 
 def sample_seed_rows(spark: SparkSession, tables: str, draws: int | None = None, seed: int = 100) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.operators.ranges import key_ranges, range_conditions
+
 
 def range_read_options(
     url: str,
@@ -68,3 +70,23 @@ def read_jdbc_table(
         upper = upper if upper is not None else (bounds["hi"] or 0)
     options = range_read_options(url, table, column, lower, upper, partitions, properties)
     return spark.read.format("jdbc").options(**options).load()
+
+
+def read_jdbc_evenly(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str = "index",
+    ranges: int = 64,
+    index: DataFrame | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read ``table`` in ranges of ``column`` that hold similar numbers of rows, one query each.
+
+    Ranges of equal width leave most of the work to a few tasks when keys are spread unevenly. ``index`` is a stored
+    result of ``key_ranges``; without one, the key column is read first.
+    """
+    if index is None:
+        index = key_ranges(read_jdbc_table(spark, url, table, column, partitions=ranges, properties=properties), column, ranges)
+    conditions = range_conditions(index, quoted(spark, url, column))
+    return spark.read.jdbc(url, table, predicates=conditions, properties=dict(properties or {}))
