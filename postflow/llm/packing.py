@@ -8,6 +8,7 @@ the sequences finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import re
@@ -16,11 +17,12 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postflow.llm.workers import worker_store
+from postflow.llm.workers import without_collection, worker_store
 
 _REMEMBERED = 500_000
 _ID = np.dtype("<u4")
@@ -52,43 +54,83 @@ class WordTokens:
     """Token ids of texts, by way of the distinct strings between their white space.
 
     Right for tokenizers that drop white space and treat what lies between on its own. For one that
-    lower-cases, ASCII letters go straight to its merge table, and the marks behind them, which such
+    lower-cases, Latin letters go straight to its merge table, and the marks behind them, which such
     tokenizers keep apart from letters, are looked up.
+
+    Every word seen has a number, and its ids lie in one array with those of all others. Texts are split
+    and numbered by Arrow and their ids gathered by numpy, so only new words cost Python work.
     """
 
-    def __init__(self, source: str):
-        self.tokenizer = Tokenizer.from_str(source)
+    def __init__(self, source: str, remembered: int = _REMEMBERED):
+        self.tokenizer, self.remembered = Tokenizer.from_str(source), remembered
         steps = json.loads(source)
         normalizers = (steps.get("normalizer") or {}).get("normalizers", [])
-        self.plain = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)") if any(n["type"] == "Lowercase" for n in normalizers) else None
-        self.known: dict[bytes, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        found, rest = {}, []
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            plain = self.plain.fullmatch(text.lower()) if self.plain and text.isascii() else None
-            if plain:
-                letters, marks = plain.groups()
-                if marks not in self.marks:
-                    self.marks[marks] = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, dtype=_ID).tobytes()
-                found[word] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], dtype=_ID).tobytes() + self.marks[marks]
-            else:
-                rest.append((word, text))
-        encoded = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        found.update((word, np.array(e.ids, dtype=_ID).tobytes()) for (word, _), e in zip(rest, encoded))
-        return [found[word] for word in words]
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each UTF-8 text."""
-        split = [text.split() for text in texts]
-        fresh = list({word for words in split for word in words}.difference(self.known))
-        if len(self.known) + len(fresh) > _REMEMBERED:
-            self.known.clear()
-            fresh = list({word for words in split for word in words})
-        self.known.update(zip(fresh, self._ids(fresh)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.plain = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)") if any(n["type"] == "Lowercase" for n in normalizers) else None
+        # The merge table may spell letters beyond ASCII in a way of its own.
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda letter: [(letter, None)]
+        self.spelling = {code: "".join(part for part, _ in spell(chr(code))) for code in range(0xDF, 0x100)}
+        self.marks: dict[str, list[int]] = {}
+        self.numbers: dict[bytes, int] = {}
+        self.ids, self.starts, self.uses = np.zeros(0, dtype=_ID), np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _word_ids(self, words: list[bytes]) -> list[list[int]]:
+        texts = [word.decode("utf-8", "replace") for word in words]
+        # Many new words are known letters with other marks or capitals.
+        plain = [self.plain.fullmatch(text.lower()) for text in texts] if self.plain else [None] * len(texts)
+        split = [match.groups() if match else None for match in plain]
+        letters = {parts[0] for parts in split if parts}
+        spelled = {word: [token.id for token in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))] for word in letters}
+        for marks in {parts[1] for parts in split if parts}.difference(self.marks):
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        rest = iter(self.tokenizer.encode_batch_fast([text for text, parts in zip(texts, split) if not parts], add_special_tokens=False))
+        return [spelled[parts[0]] + self.marks[parts[1]] if parts else next(rest).ids for parts in split]
+
+    def _keep_frequent(self) -> None:
+        """Forget the less used half of the words."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.remembered // 2])
+        place = np.full(len(self.uses), -1)
+        place[kept] = np.arange(len(kept))
+        self.numbers = {word: int(place[n]) for word, n in self.numbers.items() if place[n] >= 0}
+        self.ids, self.starts = self._gathered(kept)
+        self.uses = self.uses[kept]
+
+    def _gathered(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words, one after the other, and where each word's ids start, and the last ones end."""
+        sizes = self.starts[numbers + 1] - self.starts[numbers]
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(self.starts[numbers] - starts[:-1], sizes) + np.arange(starts[-1])], starts
+
+    def _numbered(self, words: list[bytes]) -> np.ndarray:
+        fresh = [word for word in words if word not in self.numbers]
+        if fresh and len(self.numbers) + len(fresh) > self.remembered:
+            self._keep_frequent()
+            fresh = [word for word in words if word not in self.numbers]
+        if fresh:
+            found = self._word_ids(fresh)
+            self.numbers.update(zip(fresh, range(len(self.uses), len(self.uses) + len(fresh))))
+            ends = self.starts[-1] + np.cumsum([len(ids) for ids in found])
+            self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), dtype=_ID)])
+            self.starts, self.uses = np.concatenate([self.starts, ends]), np.concatenate([self.uses, np.zeros(len(fresh), dtype=np.int64)])
+        return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Little-endian 32-bit ids of each UTF-8 text of a binary array without NULLs."""
+        split = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        places = words.indices.to_numpy()
+        with without_collection():
+            numbers = self._numbered(words.dictionary.view(pa.binary()).to_pylist())
+        self.uses[numbers] += np.bincount(places, minlength=len(numbers))
+        ids, starts = self._gathered(numbers[places])
+        ends = starts[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[low:high] for low, high in zip(ends, ends[1:])]
+
+
+def slices(texts: pa.Array, size: int = 8 << 20) -> list[tuple[int, int]]:
+    """Runs of rows (first, number) of about ``size`` bytes; a longer text is a run of its own."""
+    groups = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+    return [(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -107,11 +149,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_
         if "words" not in store:
             store["words"] = WordTokens(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at, count in slices(batch.column(1)):
+                part = batch.slice(at, count)
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), store["words"].encode(part.column(1).to_pylist())):
-                    ids += end
+                for doc, ids in zip(part.column(0).to_pylist(), store["words"].encode(part.column(1))):
+                    ids = ids.tobytes() + end
                     rows += [
                         (doc, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]), len(ids) // 4)
                         for i in range(0, len(ids), step)
