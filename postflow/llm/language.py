@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 _TABLE_BITS = 16
 _BATCH = 64
 _FACTORS = (np.uint32(2654435761), np.uint32(2246822519), np.uint32(3266489917))
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; the pattern also takes signs such as ``²`` and ``½``, which are none."""
+    return any(found[0].isalpha() for found in _WORDLIKE.finditer(text))
+
+
 def grams(text: str) -> np.ndarray:
     """Distinct character 1- to 3-grams of a lower-case text, as places in a hash table."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype=np.uint32)
@@ -57,7 +62,7 @@ class LanguageModel:
 
 def fit_language(labelled: list[tuple[str, str]], landmarks: int = 40, ridge: float = 1e-3) -> LanguageModel:
     """Fit on (text, language) pairs; the first ``landmarks`` texts of each language are landmarks."""
-    labelled = [(t, lang) for t, lang in labelled if _LETTER.search(t)]
+    labelled = [(t, lang) for t, lang in labelled if has_letter(t)]
     languages = sorted({lang for _, lang in labelled})
     if not languages:
         return LanguageModel([], np.zeros((1 << _TABLE_BITS, 0), dtype=np.float32))
@@ -84,7 +89,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         best = np.full(len(texts), len(model.languages))
         score = np.zeros(len(texts))
-        known = np.array([bool(t and model.languages and _LETTER.search(t)) for t in texts], dtype=bool)
+        known = np.array([bool(t and model.languages and has_letter(t)) for t in texts], dtype=bool)
         rows = np.flatnonzero(known)
         for at in range(0, len(rows), _BATCH):
             part = rows[at : at + _BATCH]

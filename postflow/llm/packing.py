@@ -133,16 +133,18 @@ def slices(texts: pa.Array, size: int = 8 << 20) -> list[tuple[int, int]]:
     return [(low, high - low) for low, high in zip(cuts, cuts[1:]) if high > low]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """Token ids of every document, with ``end_id`` behind, in pieces of at most ``length``.
 
     ``tokenizer`` is the tokenizer's JSON. Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``,
-    ``doc_tokens``.
+    ``doc_tokens``, and on request ``ids``, the tokens as little-endian 32-bit numbers.
     """
     end = np.array([end_id], dtype=_ID).tobytes()
     step = length * _ID.itemsize
     identity = f"tokens_{zlib.crc32(tokenizer.encode())}"
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])]
 
     def cut(batches):
         store = worker_store(identity)
@@ -155,14 +157,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_
                 for doc, ids in zip(part.column(0).to_pylist(), store["words"].encode(part.column(1))):
                     ids = ids.tobytes() + end
                     rows += [
-                        (doc, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]), len(ids) // 4)
+                        (doc, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]), len(ids) // 4, *([ids[i : i + step]] if with_ids else []))
                         for i in range(0, len(ids), step)
                     ]
-                kinds = [part.schema.field(0).type, *[pa.int64()] * 4]
+                kinds = [part.schema.field(0).type, *[pa.int64()] * 4, pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     body = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    return body.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return body.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + (", ids binary" if with_ids else ""))
 
 
 def pack_documents(
@@ -173,24 +175,25 @@ def pack_documents(
     group_rows: int = 16_384,
     doc_id: str = "doc_id",
     text: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     Returns one row per piece: the columns of ``token_pieces``, ``sequence_id`` and ``offset``, the
-    piece's place in its sequence. NULL and empty texts are a single ``end_id``; rows that repeat are
+    piece's place in its sequence. The tokens themselves only travel if ``with_ids`` asks for them. NULL and empty texts are a single ``end_id``; rows that repeat are
     packed as often. An empty table gives an empty result.
     """
-    cut = token_pieces(docs, tokenizer, end_id, length, doc_id, text).checkpoint()
+    cut = token_pieces(docs, tokenizer, end_id, length, doc_id, text, with_ids).checkpoint()
     groups = max(1, math.ceil(cut.count() / group_rows))
-    dealt = cut.withColumn("_place", F.monotonically_increasing_id()).withColumn(
-        "_group", F.pmod(F.xxhash64("_place", "ids_crc32"), F.lit(groups))
-    )
+    placed = cut.withColumn("_place", F.monotonically_increasing_id())
+    dealt = placed.drop("ids").withColumn("_group", F.pmod(F.xxhash64("_place", "ids_crc32"), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("_place")
         bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), length)
-        return rows.assign(sequence_id=rows["_group"] * (1 << 32) + bins, offset=offsets).drop(columns=["_place", "_group"])
+        return rows.assign(sequence_id=rows["_group"] * (1 << 32) + bins, offset=offsets).drop(columns=["_group"])
 
-    return dealt.groupBy("_group").applyInPandas(
-        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    packed = dealt.groupBy("_group").applyInPandas(
+        pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, _place long, sequence_id long, offset long"
     )
+    return (packed.join(placed.select("_place", "ids"), "_place") if with_ids else packed).drop("_place")

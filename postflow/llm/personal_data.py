@@ -13,6 +13,8 @@ travel without texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,35 +38,54 @@ _CANDIDATE = r"(?<![A-Za-z0-9_.@+-])(?=[A-Za-z_.@+-]*+[0-9])[A-Za-z0-9_.@+-]{8,}
 _SECRET_SHAPE = r"^(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}$"
 _SEED_SHAPES = rf"^{_LOCAL}+@[A-Za-z0-9.-]+$|^[0-9]+(?:\.[0-9]+){{3}}$|^[0-9]{{13,19}}$|^\+[0-9]{{9,15}}$"
 _CONTEXT_CHARS = 32
+_BLOCK = 64
+_PARTS = 16
 _CONTEXT = r"([\p{L}_]+[^\p{L}0-9_]{1,6})$"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; inside array functions it would be computed for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` in arrays of at most ``_BLOCK``, so that growing an array inside one copies little."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.size(values) / _BLOCK).cast("int") - 1, F.lit(0))), lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of whole numbers, zero merged with all before it, as running sums or maxima."""
+
+    def scan(items: Column, own: Callable[[Column], Column]) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(items, start, lambda acc, x: F.struct(merge(acc["at"], own(x)).alias("at"), F.array_append(acc["before"], acc["at"]).alias("before")))
+
+    def joined_up(within: Column) -> Column:
+        starts = scan(within, lambda block: block["at"])["before"]
+        return F.flatten(F.zip_with(within, starts, lambda block, start: F.transform(block["before"], lambda x: merge(start, x))))
+
+    return _let(_let(values, lambda v: F.transform(_blocks(v), lambda block: scan(block, lambda x: x))), joined_up)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` as (value, start, end) in characters, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    placed = F.aggregate(
-        F.arrays_zip(found.alias("value"), between.alias("gap")),
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), acc["spans"])
-            .otherwise(
-                F.array_append(
-                    acc["spans"],
-                    F.struct(
-                        x["value"].alias("value"),
-                        (acc["at"] + F.length(x["gap"])).alias("start"),
-                        (acc["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-                    ),
-                )
-            )
-            .alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(empty)
+    """All matches of ``pattern`` as (value, start, end, before): places in characters, end exclusive, and the text ahead."""
+
+    def placed(m: Column) -> Column:
+        start = m["at"] + F.length(m["gap"])
+        return F.struct(m["value"].alias("value"), start.alias("start"), (start + F.length(m["value"])).alias("end"), m["before"].alias("before"))
+
+    def spans(parts: Column) -> Column:
+        found, gaps = parts["found"], F.slice(parts["gaps"], F.lit(1), F.size(parts["found"]))
+        sizes = F.zip_with(found, gaps, lambda value, gap: F.length(value) + F.length(gap))
+        # What is ahead of a match lies in the gap and, if that is short, in the match before.
+        last = F.concat(F.array(F.lit("")), F.slice(found, F.lit(1), F.size(found) - 1))
+        ahead = F.zip_with(last, gaps, lambda value, gap: F.substring(F.concat(value, gap), -_CONTEXT_CHARS, _CONTEXT_CHARS))
+        zipped = F.arrays_zip(found.alias("value"), gaps.alias("gap"), running(sizes, lambda a, b: a + b).alias("at"), ahead.alias("before"))
+        return F.transform(zipped, placed)
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    empty = F.array().cast("array<struct<value:string,start:int,end:int,before:string>>")
+    return F.when(F.regexp_like(text, F.lit(pattern)), _let(parts, spans)).otherwise(empty)
 
 
 def _luhn(digits: Column) -> Column:
@@ -97,21 +118,16 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def _with_pattern(text: Column, spans: Column) -> Column:
-    """Spans of ``text`` with the wording before each as ``pattern``."""
-    return F.transform(
-        spans,
-        lambda s: s.withField(
-            "pattern",
-            F.lower(
-                F.regexp_extract(
-                    F.substring(text, F.greatest(s["start"] - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(_CONTEXT_CHARS))),
-                    _CONTEXT,
-                    1,
-                )
-            ),
-        ),
-    )
+def _with_pattern(spans: Column) -> Column:
+    """Value and place of spans, with the wording before each as ``pattern``."""
+    wording = lambda s: F.lower(F.regexp_extract(s["before"], _CONTEXT, 1))
+    return F.transform(spans, lambda s: F.struct(s["value"].alias("value"), s["start"].alias("start"), s["end"].alias("end"), wording(s).alias("pattern")))
+
+
+def _join_patterns(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their pattern, if it is among ``patterns``; rows behind a frequent one are spread by value."""
+    spread = patterns.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    return rows.withColumn("_part", F.pmod(F.hash("value"), F.lit(_PARTS))).join(spread, ["pattern", "_part"]).drop("_part")
 
 
 def trusted_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 5) -> DataFrame:
@@ -128,7 +144,7 @@ def trusted_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.8,
             edges.join(values, "value").groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("trust"), F.count("*").alias("n"))
         )
         values = (
-            edges.join(patterns.withColumnRenamed("trust", "by_pattern"), "pattern")
+            _join_patterns(edges, patterns.withColumnRenamed("trust", "by_pattern"))
             .groupBy("value")
             .agg(F.greatest(F.max(F.col("seed").cast("double")), F.max(F.when(F.col("n") >= support, F.col("by_pattern")).otherwise(0.0))).alias("trust"))
         )
@@ -148,38 +164,36 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     """
     body = F.coalesce(F.col(text), F.lit(""))
     spans = base_spans(body)
-    tagged = [_tagged(spans[kind], kind) for kind in KINDS]
-    valued = F.transform("base", lambda b: F.struct(F.substring("_body", b["start"] + 1, b["end"] - b["start"]).alias("value"), b["start"].alias("start")))
     scanned = (
-        docs.select(*keep, F.monotonically_increasing_id().alias("_row"), F.concat(*tagged).alias("base"), body.alias("_body"))
+        docs.select(*keep, F.monotonically_increasing_id().alias("_row"), *[spans[kind].alias(f"_{kind}") for kind in KINDS], matches(body, _CANDIDATE).alias("_tokens"))
         .select(
             *keep,
             "_row",
-            "base",
-            _with_pattern(F.col("_body"), matches(F.col("_body"), _CANDIDATE)).alias("_found"),
-            _with_pattern(F.col("_body"), valued).alias("_seeds"),
+            F.concat(*[_tagged(F.col(f"_{kind}"), kind) for kind in KINDS]).alias("base"),
+            _with_pattern(F.col("_tokens")).alias("_found"),
+            _with_pattern(F.concat(*[F.col(f"_{kind}") for kind in KINDS])).alias("_seeds"),
         )
         .checkpoint()
     )
     found = (
         scanned.where(F.size("_found") > 0)
-        .select("_row", "base", F.explode("_found").alias("c"))
-        .select("_row", "base", "c.*")
+        .select("_row", F.explode("_found").alias("c"))
+        .select("_row", "c.*")
         .withColumn("secret", F.regexp_like("value", F.lit(_SECRET_SHAPE)))
         .withColumn("seed", F.col("secret") | F.regexp_like("value", F.lit(_SEED_SHAPES)))
     )
     seeds = scanned.select(F.explode("_seeds").alias("c")).select("c.value", "c.pattern", F.lit(True).alias("seed"))
-    behind = found.join(trusted_patterns(found.select("value", "pattern", "seed").unionAll(seeds)), "pattern", "left")
-    overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))
+    trusted = trusted_patterns(found.select("value", "pattern", "seed").unionAll(seeds))
+    # Secrets stand for themselves; the others need trusted wording before them.
+    behind = _join_patterns(found.where(~F.col("secret") & (F.col("pattern") != "")), trusted).select(found.columns)
     more = (
-        behind.where((F.col("secret") | F.col("trust").isNotNull()) & ~overlaps)
+        behind.unionAll(found.where("secret"))
         .select("_row", F.struct(F.when(F.col("secret"), SECRET).otherwise(IDENTIFIER).alias("kind"), "start", "end").alias("span"))
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list("span")).alias("more"))
     )
-    return scanned.join(more, "_row", "left").select(
-        *keep, "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans")
-    )
+    free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    return scanned.join(more, "_row", "left").select(*keep, "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", free)).alias("spans"))
 
 
 def joined(spans: Column) -> Column:
@@ -189,18 +203,23 @@ def joined(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in angle brackets; overlapping spans merge."""
+
+    def cuts(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        pieces = F.zip_with(ordered, reached, lambda s, at: F.struct(at.alias("from"), s["start"].alias("to"), s["kind"].alias("kind")))
+        return F.filter(pieces, lambda c: c["from"] <= c["to"])
+
+    def replaced(block: Column) -> Column:
+        """One part of the text is cut out per block, and the pieces from that: finding a place takes time with its distance."""
+        first = F.get(block, F.lit(0))["from"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        piece = lambda part, c: F.concat(F.substring(part, c["from"] - first + 1, c["to"] - c["from"]), F.lit("<"), c["kind"], F.lit(">"))
+        return _let(part, lambda p: F.array_join(F.transform(block, lambda c: piece(p, c)), ""))
+
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    cut = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["parts"])
-            .otherwise(F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">")))))
-            .alias("parts"),
-        ),
-    )
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(cut["parts"], ""), F.substring(text, cut["at"] + 1, F.length(text)))).otherwise(text)
+    hidden = _let(_let(ordered, cuts), lambda c: F.array_join(F.transform(_blocks(c), replaced), ""))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(hidden, rest)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

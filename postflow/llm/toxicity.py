@@ -109,8 +109,10 @@ def kernel_row(words: list[str], landmarks: list[str]) -> np.ndarray:
     return np.minimum(out / np.maximum(own, 1e-12), 1.0) ** _POWER
 
 
-def choose_landmarks(toxic: list[set[str]], clean: Counter, rate: float, most: int, least_share: float = 0.01) -> list[str]:
-    """Fragments that occur in toxic texts far more often than ``rate`` explains, no two in the same texts.
+def choose_landmarks(toxic: list[set[str]], clean: Counter, rate: float, least_share: float = 0.01) -> list[str]:
+    """Fragments that occur in toxic texts far more often than ``rate`` explains.
+
+    Of two in the same toxic texts, the second only counts if fewer clean texts have it.
 
     ``toxic`` has the fragments of each toxic text, ``clean`` the number of clean texts with each.
     Fragments in under ``least_share`` of the toxic texts, or in a single one, are left out.
@@ -121,15 +123,15 @@ def choose_landmarks(toxic: list[set[str]], clean: Counter, rate: float, most: i
         for z, n in counts.items()
         if n > max(1, least_share * len(toxic), clean[z])
     }
-    where = {z: {i for i, found in enumerate(toxic) if z in found} for z in sorted(excess, key=lambda z: (-excess[z], -len(z), z))[: 40 * most]}
+    where = {z: {i for i, found in enumerate(toxic) if z in found} for z in sorted(excess, key=lambda z: (-excess[z], -len(z), z))}
     chosen: list[str] = []
     for z, own in where.items():
-        if len(chosen) < most and all(len(own & where[c]) <= 0.7 * len(own) for c in chosen):
+        if all(len(own & where[c]) <= 0.7 * len(own) or clean[c] > clean[z] for c in chosen):
             chosen.append(z)
     return chosen
 
 
-def fit_toxicity(labelled: list[tuple[str, int]], landmarks: int = 32) -> ToxicityModel:
+def fit_toxicity(labelled: list[tuple[str, int]]) -> ToxicityModel:
     """Fit on (text, label) pairs; label 1 is toxic.
 
     Texts are cut into sentences, which carry their text's label; a sentence seen before teaches
@@ -159,7 +161,7 @@ def fit_toxicity(labelled: list[tuple[str, int]], landmarks: int = 32) -> Toxici
             candidates |= parts
         else:
             fragment_counts.update(parts & candidates)
-    chosen = choose_landmarks(toxic, fragment_counts, n_toxic / len(labelled), landmarks)
+    chosen = choose_landmarks(toxic, fragment_counts, n_toxic / len(labelled))
     every = sorted({*words[0], *words[1]})
     if not chosen:
         return ToxicityModel([], np.zeros(0), 0.0, 0.0, -3.0)

@@ -108,3 +108,19 @@ def test_mix_takes_documents_whole(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     got = [r.text for r in source_mix.mixed(docs, weights=(1,), total_share=0.5, most=1).collect()]
     assert len(got) in (2, 3) and set(got) <= set(texts)
+
+
+def test_packed_pieces_hold_their_tokens(spark):
+    import zlib
+
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    texts = ["one two three " * 3000, "short", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack_documents(docs, queries.tokenizer_json(), with_ids=True).orderBy("doc_id", "start").collect()
+    tokenizer = Tokenizer.from_str(queries.tokenizer_json())
+    for doc, text in enumerate(texts):
+        own = [np.frombuffer(r.ids, dtype="<u4") for r in rows if r.doc_id == doc]
+        assert np.concatenate(own).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)

@@ -252,7 +252,7 @@ def test_classifiers_on_held_out_documents(spark):
     rows = [r for r in queries.toxic_documents(spark, folder).collect() if r.held_out and r.doc_id in truth]
     toxic = [r.predicted for r in rows if truth[r.doc_id] == 1]
     clean = [r.predicted for r in rows if truth[r.doc_id] == 0]
-    assert np.mean(toxic) > 0.5 and np.mean(clean) < 0.02
+    assert np.mean(toxic) > 0.8 and np.mean(clean) < 0.02
     langs = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
     rows = [r for r in queries.document_languages(spark, folder).collect() if r.held_out and langs[r.doc_id] and r.lang_pred != "und"]
     assert np.mean([r.lang_pred == langs[r.doc_id] for r in rows]) > 0.95
