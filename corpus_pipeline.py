@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack what is left into sequences of 4096 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_json(), end_id=2, length=4096)
+    """Pack what is left into sequences of 4096 tokens; ``ids`` holds the tokens of every piece."""
+    return packing.pack_documents(docs, queries.tokenizer_json(), end_id=2, length=4096, with_ids=True)
 
 
 def with_length(docs: DataFrame) -> DataFrame:
