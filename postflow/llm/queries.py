@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,6 @@ from postflow.llm import (
     centroids,
     language,
     license_scan,
-    minhash,
     near_duplicates,
     nearest,
     packing,
@@ -23,7 +21,6 @@ from postflow.llm import (
     toxicity,
     url_rules,
 )
-from postflow.operators.sequence import with_previous
 from postflow.sources.tables import read_table
 
 #: Host, path, verdict.
@@ -129,42 +126,6 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_json(), end_id=2, length=4096)
 
 
-def _with_next(docs: DataFrame, rows_per_segment: int = 4096, most_segments: int = 10_000) -> DataFrame:
-    """Add ``next_text``, the text of the following document by id; the first follows the last.
-
-    Documents that share an id are ordered by a hash of their text, which every scan finds alike.
-    """
-    rows = docs.count()
-    segments = max(1, min(most_segments, math.ceil(rows / rows_per_segment)))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / segments for i in range(1, segments)] or [0.5], 10 * segments)).first()[0] or []
-    segment = -F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<bigint>"), lambda c: c < F.col("doc_id")))
-    # Seen from the end, the next document is the previous one.
-    backwards = docs.withColumns({"_id": -F.col("doc_id"), "_tie": F.bitwise_not(F.xxhash64("text"))})
-    linked = with_previous(backwards, [], ["_id", "_tie"], ["text"], segment, prefix="next_").drop("_id", "_tie")
-    first = docs.agg(F.min_by("text", F.struct("doc_id", F.xxhash64("text"))).alias("first"))
-    return linked.crossJoin(F.broadcast(first)).select(*docs.columns, F.coalesce("next_text", "first").alias("next_text"))
-
-
-def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form, whose second half is the next document's start."""
-    docs = read_table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    marked = _with_next(docs).withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    )
-    for text, alias in (("text", "print"), ("next_text", "next_print"), ("edited", "edited_print")):
-        marked = minhash.with_minhash(marked, text, alias)
-    return marked.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        minhash.as_text(F.col("print")).alias("fingerprint"),
-        minhash.as_text(F.col("edited_print")).alias("edited_fingerprint"),
-        minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-    )
-
-
 def secret_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of those of fixed shape, and all spans."""
     found = read_table(spark, tables, "documents").select("doc_id", secret_scan.find_secrets(F.col("text")).alias("spans"))

@@ -225,27 +225,6 @@ def test_packing_holds_every_token_once(spark, folder, documents):
     assert len(filled) <= math.ceil(sum(filled) / 4096) * 1.02 + 1
 
 
-def test_fingerprints_and_edited_texts(spark, folder, documents):
-    rows = queries.document_fingerprints(spark, folder).collect()
-    assert len(rows) == len(documents)
-    if len({d.doc_id for d in documents}) < len(documents) or any(d.doc_id is None for d in documents):
-        return
-    ordered = sorted(documents, key=lambda d: d.doc_id)
-    texts = [d.text or "" for d in ordered]
-    by_id = {r.doc_id: r for r in rows}
-    shingles = lambda t: {tuple(t.lower().split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} if t.split() else set()
-    errors = []
-    for d, text, after in zip(ordered, texts, [*texts[1:], texts[0]]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + after[:half]
-        r = by_id[d.doc_id]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        a, b, c = shingles(text), shingles(edited), shingles(after)
-        errors += [r.near_edited - (len(a & b) / len(a | b) if a | b else 1), r.near_next - (len(a & c) / len(a | c) if a | c else 1)]
-    assert np.sqrt(np.mean(np.square(errors))) < 0.06 and max(map(abs, errors)) < 0.35
-    assert len({(t, r) for t, r in zip(texts, (by_id[d.doc_id].fingerprint for d in ordered))}) == len(set(texts))
-
-
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(data_dir(), "sf0.1")
     truth = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
