@@ -17,6 +17,7 @@ from tests.conftest import normalise
 STREAMED = [
     archive.append_parquet_archive,
     streams.category_trend_sliding,
+    archive.compact_archive,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
