@@ -18,6 +18,7 @@ STREAMED = [
     archive.append_parquet_archive,
     streams.category_trend_sliding,
     archive.compact_archive,
+    streams.poster_posting_sessions,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
