@@ -19,6 +19,7 @@ STREAMED = [
     streams.category_trend_sliding,
     archive.compact_archive,
     streams.poster_posting_sessions,
+    streams.profile_popularity_windows,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
