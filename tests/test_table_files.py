@@ -20,6 +20,7 @@ STREAMED = [
     archive.compact_archive,
     streams.poster_posting_sessions,
     streams.profile_popularity_windows,
+    streams.profile_popularity_append,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
