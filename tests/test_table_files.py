@@ -21,6 +21,7 @@ STREAMED = [
     streams.poster_posting_sessions,
     streams.profile_popularity_windows,
     streams.profile_popularity_append,
+    streams.profile_recommendations,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
