@@ -22,6 +22,7 @@ STREAMED = [
     streams.profile_popularity_windows,
     streams.profile_popularity_append,
     streams.profile_recommendations,
+    streams.rolling_follower_quantiles,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
