@@ -23,6 +23,7 @@ STREAMED = [
     streams.profile_popularity_append,
     streams.profile_recommendations,
     streams.rolling_follower_quantiles,
+    streams.sample_pins_by_category,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
