@@ -24,6 +24,7 @@ STREAMED = [
     streams.profile_recommendations,
     streams.rolling_follower_quantiles,
     streams.sample_pins_by_category,
+    streams.stream_clean_to_table,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
