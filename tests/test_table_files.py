@@ -25,6 +25,7 @@ STREAMED = [
     streams.rolling_follower_quantiles,
     streams.sample_pins_by_category,
     streams.stream_clean_to_table,
+    streams.stream_category_counts,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
