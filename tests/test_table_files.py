@@ -26,6 +26,7 @@ STREAMED = [
     streams.sample_pins_by_category,
     streams.stream_clean_to_table,
     streams.stream_category_counts,
+    streams.stream_latest_by_id,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
