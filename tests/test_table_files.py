@@ -27,6 +27,7 @@ STREAMED = [
     streams.stream_clean_to_table,
     streams.stream_category_counts,
     streams.stream_latest_by_id,
+    streams.stream_reject_rate_hourly,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
