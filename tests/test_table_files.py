@@ -28,6 +28,7 @@ STREAMED = [
     streams.stream_category_counts,
     streams.stream_latest_by_id,
     streams.stream_reject_rate_hourly,
+    streams.trending_profiles,
     streams.maintain_category_totals,
     streams.overdue_request_alerts,
 ]
