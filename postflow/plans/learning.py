@@ -9,8 +9,12 @@ their pins share, learned as weighted feature profiles per poster.
 from __future__ import annotations
 
 import math
+import sys
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
@@ -97,12 +101,13 @@ def profile_groups(features: DataFrame) -> DataFrame:
     )
 
 
-def similar_profiles(profiles: DataFrame, orders: int, near: int) -> DataFrame:
-    """Pairs (profile, other) that are close in one of several sorted orders of the signatures.
+def neighbourhoods(profiles: DataFrame, orders: int, near: int, span: int = 4) -> DataFrame:
+    """Deal profiles to groups (``group``, ``profile``, ``block``) in which those with close signatures meet.
 
-    Each order starts the signature at another bit. Sorted, profiles with a long common start stand side
-    by side, however dense their surroundings; each meets those in its own and the adjoining blocks of
-    ``near`` places.
+    Signatures are sorted in several orders, each of which starts at another bit. Sorted, profiles with a
+    long common start stand side by side, however dense their surroundings. Each is to be compared with
+    those in its own and the adjoining blocks of ``near`` places. A group holds ``span`` such blocks and the
+    one on either side of them, so every block has all it needs in the group ``floor(block / span)``.
     """
     turned = [
         F.struct(
@@ -115,17 +120,74 @@ def similar_profiles(profiles: DataFrame, orders: int, near: int) -> DataFrame:
         for k in range(orders)
     ]
     placed = with_position(profiles.select("profile", F.explode(F.array(*turned)).alias("_key")), "_key", "_place")
-    block = F.floor(F.col("_place") / near)
-    own = placed.select("profile", F.explode(F.array(block - 1, block, block + 1)).alias("_block"))
-    others = placed.select(F.col("profile").alias("other"), block.alias("_block"))
-    return own.join(others, "_block").where(F.col("profile") != F.col("other")).select("profile", "other").distinct()
+    blocks = placed.select("profile", F.floor(F.col("_place") / near).alias("block"))
+    groups = F.array_distinct(F.array(*[F.floor((F.col("block") + i) / span) for i in (-1, 0, 1)]))
+    return blocks.select("profile", "block", F.explode(groups).alias("group"))
+
+
+def _products(features: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of different sparse rows, and how many features they share. The diagonals mean nothing.
+
+    ``features`` and ``weights`` hold the entries of all rows, one row after the other, and ``sizes`` their lengths.
+    """
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(features, kind="stable")
+    rows, weights = rows[order], weights[order]
+    starts = np.flatnonzero(np.r_[True, np.diff(features[order]) != 0]) if len(order) else np.zeros(0, dtype=int)
+    counts = np.diff(np.r_[starts, len(order)])
+    product, shared = np.zeros((len(sizes), len(sizes))), np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    # Frequent features are multiplied as full columns, a limited number at a time.
+    often = np.flatnonzero(counts > max(16, len(sizes) // 32))
+    for at in range(0, len(often), 512):
+        chosen = often[at : at + 512]
+        full = np.zeros((len(sizes), len(chosen)))
+        for column, f in enumerate(chosen):
+            full[rows[starts[f] : starts[f] + counts[f]], column] = weights[starts[f] : starts[f] + counts[f]]
+        product += full @ full.T
+        there = (full != 0).astype(np.float32)
+        shared += there @ there.T
+    # Of the others, all with the same number of rows go together.
+    for count in np.unique(counts[(counts > 1) & (counts <= max(16, len(sizes) // 32))]):
+        entries = starts[counts == count][:, None] + np.arange(count)
+        for i in range(count):
+            for j in range(count):
+                cells = rows[entries[:, i]] * len(sizes) + rows[entries[:, j]]
+                np.add.at(product.reshape(-1), cells, weights[entries[:, i]] * weights[entries[:, j]])
+                np.add.at(shared.reshape(-1), cells, np.float32(1))
+    return product, shared
+
+
+def nearest_in_groups(dealt: DataFrame, top: int, span: int = 4) -> DataFrame:
+    """The ``top`` most similar profiles in the same or an adjoining block, for every profile of every group.
+
+    ``dealt`` has ``group``, ``block``, ``profile``, ``name`` for ties, and the ``features`` and ``weights``
+    of the profile. Returns ``profile``, ``other``, ``score``, ``shared_features``.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["name", "block"], ignore_index=True)
+        scores, shared = _products(np.concatenate(rows["features"]), np.concatenate(rows["weights"]), rows["features"].map(len).to_numpy())
+        block, (profile, codes) = rows["block"].to_numpy(), (rows["profile"].to_numpy(), pd.factorize(rows["profile"])[0])
+        own = np.flatnonzero(block // span == rows["group"].iloc[0])
+        apart = (np.abs(block[own][:, None] - block) > 1) | (codes[own][:, None] == codes) | (shared[own] == 0)
+        ranked = np.where(apart, np.inf, -np.round(scores[own], 12))
+        best = np.argsort(ranked, axis=1, kind="stable")[:, : top]
+        one, other = np.repeat(own, best.shape[1]), best.reshape(-1)
+        found = np.isfinite(np.take_along_axis(ranked, best, axis=1)).reshape(-1)
+        one, other = one[found], other[found]
+        return pd.DataFrame(
+            {"profile": profile[one], "other": profile[other], "score": scores[one, other], "shared_features": shared[one, other].astype(np.int64)}
+        )
+
+    return dealt.groupBy("group").applyInPandas(nearest, "profile string, other string, score double, shared_features long")
 
 
 def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, reach: float = 6) -> DataFrame:
     """Recommend to every poster the ``top`` profiles most similar to theirs, ties by name.
 
     Similarity is the exact cosine of the weighted profiles, among candidates found by
-    ``similar_profiles``. Posters with equal profiles are compared as one. The more profiles there are, the
+    ``neighbourhoods``. Posters with equal profiles are compared as one. The more profiles there are, the
     denser they lie, so the places looked at grow with the cube root of their number, times ``reach``.
     More ``orders`` and a larger ``reach`` find more of the true nearest, at a cost in proportion.
     """
@@ -134,19 +196,18 @@ def recommend_posters(features: DataFrame, top: int = 10, orders: int = 16, reac
     # One more than needed, since nobody is recommended to themselves.
     members = groups.withColumn("_n", F.row_number().over(by_name)).where(F.col("_n") <= top + 1)
     firsts = members.where(F.col("_n") == 1)
-    vectors = features.join(firsts, "poster_name").select(
-        "profile", "feature", (F.col("weight") / F.col("norm")).alias("w")
-    )
-    near = math.ceil(reach * firsts.count() ** (1 / 3))
-    pairs = similar_profiles(firsts, orders, max(near, 1))
-    others = vectors.select(F.col("profile").alias("other"), "feature", F.col("w").alias("other_w"))
-    scored = (
-        pairs.join(vectors, "profile")
-        .join(others, ["other", "feature"])
-        .groupBy("profile", "other")
-        .agg(F.sum(F.col("w") * F.col("other_w")).alias("score"), F.count(F.lit(1)).alias("shared_features"))
+    vectors = (
+        features.join(firsts, "poster_name")
+        .groupBy("profile", F.col("poster_name").alias("name"))
+        .agg(F.collect_list(F.struct(F.xxhash64("feature").alias("f"), (F.col("weight") / F.col("norm")).alias("w"))).alias("_v"))
+        .select("profile", "name", F.col("_v.f").alias("features"), F.col("_v.w").alias("weights"))
+        .checkpoint()
     )
-    same = vectors.groupBy("profile").agg(F.count(F.lit(1)).alias("shared_features"))
+    near = math.ceil(reach * vectors.count() ** (1 / 3))
+    dealt = neighbourhoods(firsts, orders, max(near, 1)).join(vectors, "profile")
+    # Two profiles can meet in several orders.
+    scored = nearest_in_groups(dealt, top + 1).groupBy("profile", "other").agg(F.max("score").alias("score"), F.max("shared_features").alias("shared_features"))
+    same = vectors.select("profile", F.size("features").cast("long").alias("shared_features"))
     scored = scored.unionByName(same.select("profile", F.col("profile").alias("other"), F.lit(1.0).alias("score"), "shared_features"))
     named = scored.join(members.select(F.col("profile").alias("other"), F.col("poster_name").alias("name")), "other")
     named = named.withColumn("score", F.round("score", 12))

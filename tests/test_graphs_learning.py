@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from postflow.functions.tags import tag_array
@@ -208,6 +209,28 @@ def test_recommendations_are_the_nearest_profiles(spark):
     assert hits >= 0.95 * 10 * len(profiles)
 
 
+def test_profiles_meet_their_neighbourhood_in_one_group(spark):
+    """Every profile is dealt once or twice per order, never once per pair."""
+    profiles = spark.range(500).select(F.hex("id").alias("profile"), F.xxhash64("id").alias("signature"))
+    dealt = learning.neighbourhoods(profiles, orders=4, near=10).collect()
+    assert len(dealt) <= 1.5 * 4 * 500 + 4
+    members = {}
+    for r in dealt:
+        members.setdefault(r.group, set()).add(r.block)
+    blocks = {r.block for r in dealt}
+    assert all(members[b // 4] >= {b - 1, b, b + 1} & blocks for b in blocks)
+
+
+def test_products_of_sparse_rows():
+    rng = np.random.default_rng(5)
+    full = rng.random((90, 300)) * (rng.random((90, 300)) < np.linspace(0.01, 0.6, 300))
+    features, weights = np.concatenate([np.flatnonzero(r) for r in full]), np.concatenate([r[r > 0] for r in full])
+    product, shared = learning._products(features, weights, (full > 0).sum(axis=1))
+    others = ~np.eye(90, dtype=bool)
+    assert np.allclose(product[others], (full @ full.T)[others], atol=1e-12)
+    assert (shared == (full > 0).astype(int) @ (full > 0).T.astype(int))[others].all()
+
+
 def test_equal_profiles_recommend_each_other_first(spark):
     # Made-up posters: 40 with one and the same profile, one alone with another.
     rows = [(f"p{i:02d}", "c:art", 1.0) for i in range(40)] + [("solo", "c:food", 2.0)]
