@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postflow.functions.tags import tag_array
@@ -104,6 +105,25 @@ def test_near_duplicates_are_verified_copies(spark):
     assert {i for link in links for i in link} == {"a", "b", "c"}
 
 
+def test_texts_are_split_once(spark):
+    plan = spark.range(1).select(graphs.text_grams(F.col("id").cast("string")).alias("grams"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+@pytest.mark.parametrize("least", [0.4, 0.8])
+def test_no_link_between_parts_is_missed(spark, least):
+    """Against all pairs, for sets of one to 150 grams that are cut from one another."""
+    rng = random.Random(3)
+    sets = []
+    for _ in range(60):
+        grams = rng.sample(range(400), rng.choice([1, 2, 3, 5, 12, 40, 95, 110, 150]))
+        sets += [set(grams[: max(1, round(len(grams) * rng.uniform(0.4, 1)))]) | {rng.randrange(400)} if copy else set(grams) for copy in range(3)]
+    pins = spark.createDataFrame([(f"p{i:03d}", sorted(s), f"p{i:03d}") for i, s in enumerate(sets)], "unique_id string, grams array<long>, part string")
+    found = {tuple(sorted(r)) for r in graphs.links_between(pins, least).collect()}
+    alike = {(f"p{i:03d}", f"p{j:03d}") for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if len(a & b) >= least * len(a | b)}
+    assert alike and alike <= found
+
+
 def test_near_copies_within_a_template_family_are_linked(spark):
     # Made-up texts: 300 pairs at similarity 0.83, all from one template and 0.69 alike across pairs.
     common = [f"t{i}" for i in range(82)]
