@@ -55,10 +55,13 @@ def pins_with_accounts(spark: SparkSession, tables: str) -> DataFrame:
     Pins with no matching account, or an unknown poster, appear once with NULL account columns.
     The join is a sort-merge or broadcast join chosen by the planner; adaptive execution splits
     a poster name with very many pins across tasks (skew join).
+
+    A name can have many pins and many accounts, so the result can be much larger than both tables. The
+    pins of a name go into the join one after the other: the accounts then repeat in the same order, which
+    columnar files store in little room.
     """
-    base = base_pins(spark, tables, ["category", "poster_name", "follower_count"]).withColumn(
-        "_name", poster()
-    )
+    base = base_pins(spark, tables, ["category", "poster_name", "follower_count"]).withColumn("_name", poster())
+    base = base.select("unique_id", "category", "poster_name", "followers", "_name").sortWithinPartitions("_name", "unique_id").checkpoint()
     accounts = read_table(spark, tables, "poster_accounts").select(
         F.col("poster_name").alias("_name"), "account_id", "country_code", "is_business", "created_at"
     )

@@ -9,9 +9,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from postflow.plans import archive, streams
-from postflow.schema import WIRE_FIELDS
+from postflow.plans import archive, posters, streams
+from postflow.schema import TOPIC_SCHEMA, WIRE_FIELDS
 from tests.conftest import normalise
 
 STREAMED = [
@@ -71,3 +72,17 @@ def layouts(tmp_path_factory) -> tuple[str, str]:
 def test_streams_read_tables_of_several_files(spark, layouts, query):
     one, many = (normalise(query(spark, tables).collect()) for tables in layouts)
     assert one and many == one
+
+
+def test_pins_of_a_name_stay_together_in_the_account_join(spark, tmp_path):
+    """So that files hold the repeated accounts in little room. Made-up pins of three posters with two accounts each."""
+    record = lambda i: json.dumps({n: i if t != "string" else f"{n} {i}" for n, t in WIRE_FIELDS} | {"poster_name": f"n{i % 3}"})
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, record(i).encode(), "pins", 0, i, at, 0) for i in range(60)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{tmp_path}/pin_messages.parquet")
+    accounts = [(i, f"n{i % 3}", "DE", at, False) for i in range(6)]
+    columns = "account_id long, poster_name string, country_code string, created_at timestamp, is_business boolean"
+    spark.createDataFrame(accounts, columns).write.parquet(f"{tmp_path}/poster_accounts.parquet")
+    joined = posters.pins_with_accounts(spark, str(tmp_path)).select(F.spark_partition_id(), "poster_name").collect()
+    assert len(joined) == 120
+    assert len([1 for a, b in zip([None, *joined], joined) if a != b]) == len(set(joined))
