@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -134,12 +134,19 @@ def slices(texts: pa.Array, size: int = 8 << 20) -> list[tuple[int, int]]:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, length: int, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
+    docs: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    length: int,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    with_ids: bool = False,
+    ids_as: str = "<u4",
 ) -> DataFrame:
     """Token ids of every document, with ``end_id`` behind, in pieces of at most ``length``.
 
     ``tokenizer`` is the tokenizer's JSON. Columns: ``doc_id``, ``start``, ``length``, ``ids_crc32``,
-    ``doc_tokens``, and on request ``ids``, the tokens as little-endian 32-bit numbers.
+    ``doc_tokens``, and on request ``ids``, the tokens as little-endian numbers of 32 bits, or of the type ``ids_as``.
     """
     end = np.array([end_id], dtype=_ID).tobytes()
     step = length * _ID.itemsize
@@ -157,7 +164,7 @@ def token_pieces(
                 for doc, ids in zip(part.column(0).to_pylist(), store["words"].encode(part.column(1))):
                     ids = ids.tobytes() + end
                     rows += [
-                        (doc, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]), len(ids) // 4, *([ids[i : i + step]] if with_ids else []))
+                        (doc, i // 4, min(step, len(ids) - i) // 4, zlib.crc32(ids[i : i + step]), len(ids) // 4, *([np.frombuffer(ids[i : i + step], _ID).astype(ids_as).tobytes()] if with_ids else []))
                         for i in range(0, len(ids), step)
                     ]
                 kinds = [part.schema.field(0).type, *[pa.int64()] * 4, pa.binary()]
@@ -167,6 +174,16 @@ def token_pieces(
     return body.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + (", ids binary" if with_ids else ""))
 
 
+def widened(ids: str) -> Column:
+    """Little-endian 16-bit numbers as 32-bit ones."""
+
+    @F.pandas_udf("binary")
+    def wide(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: np.frombuffer(row, "<u2").astype("<u4").tobytes())
+
+    return wide(ids)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -183,7 +200,9 @@ def pack_documents(
     piece's place in its sequence. The tokens themselves only travel if ``with_ids`` asks for them. NULL and empty texts are a single ``end_id``; rows that repeat are
     packed as often. An empty table gives an empty result.
     """
-    cut = token_pieces(docs, tokenizer, end_id, length, doc_id, text, with_ids).checkpoint()
+    # Most vocabularies fit 16 bits, which halves what is stored and shuffled on the way.
+    short = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16
+    cut = token_pieces(docs, tokenizer, end_id, length, doc_id, text, with_ids, "<u2" if short else "<u4").checkpoint()
     groups = max(1, math.ceil(cut.count() / group_rows))
     placed = cut.withColumn("_place", F.monotonically_increasing_id())
     dealt = placed.drop("ids").withColumn("_group", F.pmod(F.xxhash64("_place", "ids_crc32"), F.lit(groups)))
@@ -196,4 +215,7 @@ def pack_documents(
     packed = dealt.groupBy("_group").applyInPandas(
         pack, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, _place long, sequence_id long, offset long"
     )
-    return (packed.join(placed.select("_place", "ids"), "_place") if with_ids else packed).drop("_place")
+    if not with_ids:
+        return packed.drop("_place")
+    joined = packed.join(placed.select("_place", "ids"), "_place").drop("_place")
+    return joined.withColumn("ids", widened("ids")) if short else joined

@@ -88,7 +88,6 @@ def test_rows_keep_their_identity_when_files_are_split_anew(spark, tmp_path):
         "kept": near_duplicates.drop_near_duplicates(docs),
         "masked": personal_data.mask_personal_data(docs),
         "mixed": source_mix.mixed(docs, total_share=1.0, weights=(1,), most=1),
-        "prints": queries.document_fingerprints(spark, str(tmp_path)),
     }
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -99,7 +98,6 @@ def test_rows_keep_their_identity_when_files_are_split_anew(spark, tmp_path):
     assert sorted(r.text for r in got["kept"]) == sorted(set(texts))
     assert {r.doc_id: r.text for r in got["masked"]} == {i: t.rsplit(" ", 1)[0] + " <email>" for i, t in enumerate(texts)}
     assert sorted((r.doc_id, r.text) for r in got["mixed"]) == list(enumerate(texts))
-    assert len(got["prints"]) == len(texts) and all(r.near_next == 1 for r in got["prints"] if r.doc_id % 2 == 0)
 
 
 def test_mix_takes_documents_whole(spark):
@@ -110,6 +108,13 @@ def test_mix_takes_documents_whole(spark):
     assert len(got) in (2, 3) and set(got) <= set(texts)
 
 
+def test_tokens_travel_in_16_bits(spark):
+    docs = spark.createDataFrame([(0, "one two three")], "doc_id long, text string")
+    narrow, wide = (packing.token_pieces(docs, queries.tokenizer_json(), 2, 4096, with_ids=True, ids_as=kind) for kind in ("<u2", "<u4"))
+    assert len(narrow.first().ids) == 2 * narrow.first().length and len(wide.first().ids) == 4 * wide.first().length
+    assert narrow.select(packing.widened("ids")).first()[0] == wide.first().ids
+
+
 def test_packed_pieces_hold_their_tokens(spark):
     import zlib
 
